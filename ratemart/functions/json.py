@@ -63,6 +63,14 @@ def scalar_double(value: Column) -> Column:
     return F.try_variant_get(value, "$", "double")
 
 
+def number_text(value: Column, text: Column) -> Column:
+    """A field's text with a JSON decimal written the way JSON readers print numbers: a
+    number with a fraction part that is integral (``0.0``, ``100.000``) keeps one ``.0``,
+    which the VARIANT encoding's normalised decimal drops."""
+    decimal_kind = F.schema_of_variant(value).startswith("DECIMAL")
+    return F.when(decimal_kind & ~text.contains("."), F.concat(text, F.lit(".0"))).otherwise(text)
+
+
 def is_object(element: Column) -> Column:
     """True when an array element is a JSON object."""
     return field_texts(element).isNotNull()

@@ -25,7 +25,7 @@ from ratemart.sources.tables import landing_log, listings, mirror
 def flatten_records(spark: SparkSession, tables: str) -> DataFrame:
     """Every object element of every landed payload, with the raw text of its four fields."""
     configure(spark)
-    return records(landing_log(spark, tables)).select(
+    return records(landing_log(spark, tables), number_text=True).select(
         "id", "pos", "fetched_at", "date_text", "base_text", "quote_text", "rate_text"
     )
 

@@ -40,21 +40,38 @@ def _field_rows(batches: DataFrame, strict: bool, keep, to_fields) -> DataFrame:
     )
 
 
-def records(batches: DataFrame, *, strict: bool = True, keep=BATCH_COLUMNS) -> DataFrame:
+def records(
+    batches: DataFrame, *, strict: bool = True, keep=BATCH_COLUMNS, number_text: bool = False
+) -> DataFrame:
     """One row per object element, with the text of its four fields.
 
     Columns: the batch columns in ``keep``, ``pos``, ``date_text``, ``base_text``,
     ``quote_text`` and ``rate_text``. Text is a string's value or a number's text, NULL for
     JSON null or an absent field; a repeated field gives its last value. Non-object elements
-    give no row; extra fields are ignored.
+    give no row; extra fields are ignored. ``number_text`` writes an integral decimal rate
+    with its ``.0`` (for reports that show the text; typing does not need it).
     """
-    return _field_rows(batches, strict, keep, J.field_texts).select(
+    if not number_text:
+        return _field_rows(batches, strict, keep, J.field_texts).select(
+            *keep,
+            "pos",
+            F.col("r.date").alias("date_text"),
+            F.col("r.base").alias("base_text"),
+            F.col("r.quote").alias("quote_text"),
+            F.col("r.rate").alias("rate_text"),
+        )
+
+    def both(element):
+        return F.struct(J.field_texts(element).alias("t"), F.try_variant_get(element, "$.rate", "variant").alias("rv"))
+
+    rows = _field_rows(batches, strict, keep, both).where(F.col("r.t").isNotNull())
+    return rows.select(
         *keep,
         "pos",
-        F.col("r.date").alias("date_text"),
-        F.col("r.base").alias("base_text"),
-        F.col("r.quote").alias("quote_text"),
-        F.col("r.rate").alias("rate_text"),
+        F.col("r.t.date").alias("date_text"),
+        F.col("r.t.base").alias("base_text"),
+        F.col("r.t.quote").alias("quote_text"),
+        J.number_text(F.col("r.rv"), F.col("r.t.rate")).alias("rate_text"),
     )
 
 
