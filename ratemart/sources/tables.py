@@ -16,14 +16,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, key: str = "id") -> DataFrame:
+    """Give a scan at least one partition per core before CPU-heavy parsing.
+
+    A log stored in few large row groups scans in few tasks; hash-partitioning it by
+    ``key`` spreads the JSON parsing over the cluster. A log of many files already scans in
+    more partitions than there are cores, and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def landing_log(spark: SparkSession, folder: str, name: str = "rate_batches") -> DataFrame:
     """The append-only landing log: id, fetched_at, source, payload (JSON text)."""
-    return read_table(spark, folder, name).select("id", "fetched_at", "source", "payload")
+    return spread(read_table(spark, folder, name).select("id", "fetched_at", "source", "payload"))
 
 
 def mirror(spark: SparkSession, folder: str, name: str = "mirror_batches") -> DataFrame:
     """The warehouse mirror of the landing log; same columns, nothing guaranteed."""
-    return read_table(spark, folder, name).select("id", "fetched_at", "source", "payload")
+    return spread(read_table(spark, folder, name).select("id", "fetched_at", "source", "payload"))
 
 
 def listings(spark: SparkSession, folder: str, name: str = "currencies") -> DataFrame:
