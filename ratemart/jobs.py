@@ -15,10 +15,18 @@ from pyspark.sql import functions as F
 
 from ratemart.operators import checks
 from ratemart.operators.records import records
-from ratemart.plans import audits, marts, quality, reports, staging
+from ratemart.plans import audits, incremental, marts, quality, reports, staging, warehouse
 from ratemart.plans import mirror as mirror_plans
-from ratemart.schemas import ACCEPTED_BASES, ACCEPTED_TARGETS, FIXED_AS_OF, FIXED_RUN_TS, KEY
-from ratemart.session import configure
+from ratemart.schemas import (
+    ACCEPTED_BASES,
+    ACCEPTED_TARGETS,
+    FACT_SCHEMA,
+    FIXED_AS_OF,
+    FIXED_RUN_TS,
+    KEY,
+    MIRROR_SCHEMA,
+)
+from ratemart.session import configure, scratch_dir, table_path
 from ratemart.sources.tables import landing_log, listings, mirror
 
 
@@ -314,3 +322,76 @@ def mirror_parity(spark: SparkSession, tables: str) -> DataFrame:
 def star_wide_parity(spark: SparkSession, tables: str) -> DataFrame:
     """Keys missing from one build or disagreeing between them."""
     return mirror_plans.star_wide_parity(fx_metrics_star(spark, tables), fx_daily_wide(spark, tables))
+
+
+# ---------------------------------------------------------------------------------------
+# Keyed loads, watermarks and the NDJSON exchange with the mirror. Each job writes into a
+# fresh warehouse folder below the session's checkpoint root and returns what it wrote.
+
+
+def _fresh_root(spark: SparkSession, name: str) -> str:
+    return scratch_dir(spark, name)
+
+
+def fact_upsert(spark: SparkSession, tables: str) -> DataFrame:
+    """Project the replayed staging into an empty fact, refusing the write on any constraint
+    violation; returns the stored fact."""
+    configure(spark)
+    root = _fresh_root(spark, "fact-upsert")
+    counts = warehouse.upsert_fact(
+        spark, root, _staged(spark, tables), listings(spark, tables).select("currency_code"), run_ts=FIXED_RUN_TS
+    )
+    spark.sparkContext.setJobDescription(f"fact_upsert: {counts.affected} rows affected")
+    return warehouse.read_stored(spark, root, warehouse.FACT).select(*FACT_SCHEMA.fieldNames())
+
+
+def metrics_upsert(spark: SparkSession, tables: str) -> DataFrame:
+    """Recompute every metric from staging and upsert it into the stored metrics table."""
+    configure(spark)
+    root = _fresh_root(spark, "metrics-upsert")
+    warehouse.upsert_metrics(spark, root, marts.metrics_from_staging(_staged(spark, tables)), run_ts=FIXED_RUN_TS)
+    return warehouse.read_stored(spark, root, warehouse.METRICS)
+
+
+def warehouse_init(spark: SparkSession, tables: str) -> DataFrame:
+    """Create the layers and tables, seed both dimensions and define the metrics view."""
+    configure(spark)
+    root = _fresh_root(spark, "warehouse")
+    warehouse.init_warehouse(spark, root, listings(spark, tables))
+    return warehouse.init_warehouse(spark, root, listings(spark, tables))
+
+
+def date_watermark(spark: SparkSession, tables: str) -> DataFrame:
+    """The next fetch start date from the replayed staging."""
+    configure(spark)
+    return incremental.date_watermark(_staged(spark, tables))
+
+
+def id_watermark(spark: SparkSession, tables: str) -> DataFrame:
+    """The highest batch id in the mirror, or 0 when it is missing or empty."""
+    configure(spark)
+    return incremental.id_watermark_frame(spark, table_path(tables, "mirror_batches"))
+
+
+def ndjson_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Export the landing-log delta past the mirror's watermark as NDJSON; the lines read
+    back, with their ids."""
+    configure(spark)
+    path = _fresh_root(spark, "ndjson-export")
+    watermark = incremental.id_watermark(spark, table_path(tables, "mirror_batches"))
+    if not incremental.export_ndjson(incremental.delta(landing_log(spark, tables), watermark), path):
+        return spark.createDataFrame([], "id bigint, line string")
+    lines = spark.read.text(path).select(F.col("value").alias("line"))
+    return lines.select(F.get_json_object("line", "$.id").cast("bigint").alias("id"), "line")
+
+
+def ndjson_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the delta's NDJSON export into a mirror that does not exist yet (so it is
+    created); the rows appended."""
+    configure(spark)
+    root = _fresh_root(spark, "ndjson-load")
+    export, target = f"{root}/export", f"{root}/mirror"
+    watermark = incremental.id_watermark(spark, table_path(tables, "mirror_batches"))
+    if not incremental.export_ndjson(incremental.delta(landing_log(spark, tables), watermark), export):
+        return spark.createDataFrame([], MIRROR_SCHEMA)
+    return incremental.load_ndjson(spark, export, target)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemart.operators.metrics import rolling_metrics
@@ -114,6 +114,9 @@ def with_currency_names(fact: DataFrame, dim_currency: DataFrame) -> DataFrame:
     return fact.join(base, "base_currency", "left").join(target, "target_currency", "left")
 
 
-def month_window() -> Window:
-    """Rows of one pair in one calendar month."""
-    return Window.partitionBy("base_currency", "target_currency", "year_number", "month_number")
+def star_metrics_from_batches(spark: SparkSession, batches: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
+    """The star metrics of a set of landed batches: replayed staging, fact and calendar."""
+    from ratemart.plans.staging import staging_star
+
+    fact = fact_rows(staging_star(batches, run_ts=run_ts), run_ts=run_ts)
+    return metrics_from_fact(fact, dim_date(spark))

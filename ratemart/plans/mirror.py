@@ -75,3 +75,30 @@ def star_wide_parity(star: DataFrame, wide: DataFrame, tolerance: str = "0.00000
         differs = differs | (a.isNull() != b.isNull()) | F.coalesce(F.abs(a - b) > tol, F.lit(False))
     status = F.when(F.col("_w").isNull(), "star_only").when(F.col("_s").isNull(), "wide_only").when(differs, "differ")
     return joined.select(*KEY, status.alias("status")).where(F.col("status").isNotNull())
+
+
+def repair_mirror(spark, path: str) -> str:
+    """Replace the mirror folder at ``path`` by its deduplicated copy.
+
+    The copy is written completely to a sibling folder first; only then is the original
+    renamed aside (``<path>.before-dedup-<token>``, kept for the operator to remove) and the
+    copy renamed into place. Returns the folder holding the original rows.
+    """
+    import uuid
+
+    from ratemart.plans.incremental import read_mirror
+
+    token = uuid.uuid4().hex[:12]
+    base = path.rstrip("/")
+    copy, aside = f"{base}.dedup-{token}", f"{base}.before-dedup-{token}"
+    mirror_dedup(read_mirror(spark, base)).write.mode("errorifexists").parquet(copy)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p_base, p_copy, p_aside = (jvm.org.apache.hadoop.fs.Path(x) for x in (base, copy, aside))
+    fs = p_base.getFileSystem(conf)
+    if not fs.rename(p_base, p_aside):
+        raise OSError(f"could not move {base} aside")
+    if not fs.rename(p_copy, p_base):
+        fs.rename(p_aside, p_base)
+        raise OSError(f"could not publish {copy} as {base}")
+    return aside
