@@ -57,17 +57,23 @@ def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     )
 
 
-def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_rows(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], newer: str | None = None
+) -> DataFrame:
     """Merged rows of ``target`` and ``source`` with an ``_op`` column.
 
     A key present in the source takes the source row (``insert`` or ``update``, even when
     the values are equal); other target rows stay (``untouched``). Columns are the source's.
+    With ``newer``, a column ordering row versions, a source row replaces a target row only
+    when its version is greater, so merges may arrive in any order.
     """
     values = [c for c in source.columns if c not in keys]
     s = source.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in values], F.lit(True).alias("_in_s"))
     t = target.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in values], F.lit(True).alias("_in_t"))
     joined = t.join(s, list(keys), "full")
     in_s = F.col("_in_s").isNotNull()
+    if newer is not None:
+        in_s = in_s & (F.col("_in_t").isNull() | (F.col(f"_s_{newer}") > F.col(f"_t_{newer}")))
     op = F.when(in_s & F.col("_in_t").isNotNull(), "update").when(in_s, "insert").otherwise("untouched")
     return joined.select(
         *keys,
@@ -82,9 +88,11 @@ def upsert(
     source: DataFrame,
     keys: Sequence[str],
     partition_by: str,
+    newer: str | None = None,
 ) -> MergeCounts:
     """Upsert ``source`` into the Parquet table at ``path``, partitioned by ``partition_by``
-    (a column of ``source`` derived from the key). Creates the table when it is absent."""
+    (a column of ``source`` derived from the key). Creates the table when it is absent.
+    ``newer`` names a version column: then only newer source rows replace target rows."""
     if not path_exists(spark, path):
         rows, obs = _observed(source.withColumn("_op", F.lit("insert")), "upsert_create")
         rows.drop("_op").write.mode("errorifexists").partitionBy(partition_by).parquet(path)
@@ -92,10 +100,10 @@ def upsert(
         return MergeCounts(m["inserted"], 0, 0)
 
     touched = [r[0] for r in source.select(partition_by).distinct().collect()]
-    target = spark.read.parquet(path)
+    target = spark.read.schema(source.schema).parquet(path)
     target_rows = target.count()
     affected = target.where(F.col(partition_by).isin(touched)).select(*source.columns)
-    rows, obs = _observed(merge_rows(affected, source, keys), "upsert_merge")
+    rows, obs = _observed(merge_rows(affected, source, keys, newer), "upsert_merge")
     (
         rows.drop("_op")
         .write.mode("overwrite")
