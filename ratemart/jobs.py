@@ -395,3 +395,13 @@ def ndjson_load(spark: SparkSession, tables: str) -> DataFrame:
     if not incremental.export_ndjson(incremental.delta(landing_log(spark, tables), watermark), export):
         return spark.createDataFrame([], MIRROR_SCHEMA)
     return incremental.load_ndjson(spark, export, target)
+
+
+def raw_landing(spark: SparkSession, tables: str) -> DataFrame:
+    """Land the logged responses, in id order, into an empty landing log."""
+    configure(spark)
+    from ratemart.plans.landing import land
+
+    log = scratch_dir(spark, "landing")
+    responses = landing_log(spark, tables).select(F.col("id").alias("arrival"), "fetched_at", "source", "payload")
+    return land(spark, responses, log, ["arrival"])
