@@ -13,8 +13,12 @@ from __future__ import annotations
 def _elements(table: str, strict: bool = True) -> str:
     # Array elements with their zero-based position; strict and lenient agree on tables
     # whose payloads are all arrays, and both skip other payloads here.
+    # ``rid`` identifies a stored row: ids may be NULL or repeated in the mirror, and exact
+    # repeats share a rid, which changes no result.
     return f"""
-    SELECT b.id, b.fetched_at, b.source, CAST(e.key AS INTEGER) AS pos, e.value AS element
+    SELECT md5(concat_ws('|', coalesce(CAST(b.id AS VARCHAR), '~'), coalesce(CAST(b.fetched_at AS VARCHAR), '~'),
+                         coalesce(b.source, '~'), b.payload)) AS rid,
+           b.id, b.fetched_at, b.source, CAST(e.key AS INTEGER) AS pos, e.value AS element
     FROM {table} b, json_each(b.payload) e
     WHERE json_type(b.payload) = 'ARRAY'"""
 
@@ -22,11 +26,11 @@ def _elements(table: str, strict: bool = True) -> str:
 def _fields(table: str) -> str:
     # Last occurrence of each key of each object element, with its JSON type.
     return f"""
-    SELECT el.id, el.pos, f.key AS k,
+    SELECT el.rid, any_value(el.id) AS id, el.pos, f.key AS k,
            arg_max(f.value, f.id) AS v, arg_max(f.type, f.id) AS t
     FROM ({_elements(table)}) el, json_each(el.element) f
     WHERE json_type(el.element) = 'OBJECT'
-    GROUP BY el.id, el.pos, f.key"""
+    GROUP BY el.rid, el.pos, f.key"""
 
 
 def records_sql(table: str = "rate_batches") -> str:
@@ -39,9 +43,9 @@ def records_sql(table: str = "rate_batches") -> str:
            max(CASE WHEN fl.k = 'quote' THEN {text} END) AS quote_text,
            max(CASE WHEN fl.k = 'rate' THEN {text} END) AS rate_text
     FROM ({_elements(table)}) el
-    LEFT JOIN ({_fields(table)}) fl ON fl.id IS NOT DISTINCT FROM el.id AND fl.pos = el.pos
+    LEFT JOIN ({_fields(table)}) fl ON fl.rid = el.rid AND fl.pos = el.pos
     WHERE json_type(el.element) = 'OBJECT'
-    GROUP BY el.id, el.fetched_at, el.source, el.pos"""
+    GROUP BY el.rid, el.id, el.fetched_at, el.source, el.pos"""
 
 
 def lenient_records_sql(table: str = "mirror_batches") -> str:
@@ -61,9 +65,9 @@ def lenient_records_sql(table: str = "mirror_batches") -> str:
            max(CASE WHEN fl.k = 'quote' THEN {scalar} END) AS quote_text,
            max(CASE WHEN fl.k = 'rate' THEN {number} END) AS rate
     FROM ({_elements(table)}) el
-    LEFT JOIN ({_fields(table)}) fl ON fl.id IS NOT DISTINCT FROM el.id AND fl.pos = el.pos
+    LEFT JOIN ({_fields(table)}) fl ON fl.rid = el.rid AND fl.pos = el.pos
     WHERE json_type(el.element) = 'OBJECT'
-    GROUP BY el.id, el.fetched_at, el.source, el.pos"""
+    GROUP BY el.rid, el.id, el.fetched_at, el.source, el.pos"""
 
 
 def star_typed_sql(keep_null_rates: bool = False) -> str:
