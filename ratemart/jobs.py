@@ -26,7 +26,7 @@ from ratemart.schemas import (
     KEY,
     MIRROR_SCHEMA,
 )
-from ratemart.session import configure, scratch_dir, table_path
+from ratemart.session import checkpoint_root, configure, scratch_dir, table_path
 from ratemart.sources.tables import landing_log, listings, mirror
 
 
@@ -307,7 +307,9 @@ def constraint_gate(spark: SparkSession, tables: str) -> DataFrame:
 def quality_report(spark: SparkSession, tables: str) -> DataFrame:
     """The nine declared data tests; staging tests run before the wide table is built."""
     configure(spark)
-    stg = _wide_staging(spark, tables)
+    checkpoint_root(spark)
+    # Staged once and checkpointed: both test groups read it without parsing the mirror again.
+    stg = _wide_staging(spark, tables).checkpoint()
     first = quality.staging_tests(stg, FIXED_AS_OF)
     staging_results = spark.createDataFrame(first.collect(), first.schema)
     return staging_results.unionByName(quality.mart_tests(marts.wide_metrics(stg)))
