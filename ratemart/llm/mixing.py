@@ -9,6 +9,7 @@ step of the descent aggregates them to one number per domain. Only SQL functions
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable
 
@@ -32,7 +33,8 @@ def _total(values: Column) -> Column:
 
 
 def _lookup(table: list[float]) -> Callable[[Column], Column]:
-    return lambda i: F.get(F.lit(table), i)
+    values = F.from_json(F.lit(json.dumps(table)), "array<double>")  # a constant, computed once per plan
+    return lambda i: F.get(values, i)
 
 
 def log_likelihoods(docs: DataFrame, labelled: DataFrame) -> dict[str, list[float]]:
@@ -83,7 +85,7 @@ def rates(members: DataFrame, targets: list[float]) -> tuple[Column, list[float]
     pace = 1 / max(sum(gram[i * len(targets) + j] / math.sqrt(scale[i] * scale[j]) for j in domains) for i in domains) if sum(gram) else 0
     steps: list[list[float]] = []
     while True:
-        moves = F.lit(steps) if steps else F.array().cast("array<array<double>>")
+        moves = F.from_json(F.lit(json.dumps(steps)), "array<array<double>>")
         rate = F.aggregate(moves, F.lit(1.0), lambda r, v: F.greatest(F.lit(0.0), r - _dot(p, v)))
         sums = [F.sum(size * rate_p) for rate_p in (F.col("rate") * F.get(p, F.lit(i)) for i in domains)]
         now = [x or 0.0 for x in members.withColumn("rate", rate).agg(*sums).first()]
