@@ -113,6 +113,10 @@ class Encoder:
         return [self.kept[h] for h in hashes]
 
 
+def _short(pairs: np.ndarray) -> np.ndarray:
+    return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(np.int64)
+
+
 def compress(ids: np.ndarray, at: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbols, the n+1 places the documents begin at among them, and the rules (left, right).
 
@@ -129,12 +133,17 @@ def compress(ids: np.ndarray, at: np.ndarray, base: int) -> tuple[np.ndarray, np
         chosen = np.sort(found[often[np.argsort(-count[often], kind="stable")[:RULES_PER_ROUND]]])
         if not len(chosen):
             break
-        rule = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        hit = np.flatnonzero((chosen[rule] == pairs) & inner)
+        maybe = np.zeros(1 << 16, bool)  # most pairs are ruled out by one look at this table
+        maybe[_short(chosen)] = True
+        hit = np.flatnonzero(maybe[_short(pairs)] & inner)
+        rule = np.minimum(np.searchsorted(chosen, pairs[hit]), len(chosen) - 1)
+        same = chosen[rule] == pairs[hit]
+        hit, rule = hit[same], rule[same]
         # Where pairs overlap, every second one of the run is replaced.
         run = np.maximum.accumulate(np.where(np.diff(hit, prepend=-2) > 1, np.arange(len(hit)), 0))
-        hit = hit[(np.arange(len(hit)) - run) % 2 == 0]
-        symbols[hit] = base + sum(map(len, rules)) + rule[hit]
+        turn = (np.arange(len(hit)) - run) % 2 == 0
+        hit, rule = hit[turn], rule[turn]
+        symbols[hit] = base + sum(map(len, rules)) + rule
         last[hit] = last[hit + 1]
         keep = np.ones(len(symbols), bool)
         keep[hit + 1] = False
