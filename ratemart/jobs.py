@@ -26,7 +26,7 @@ from ratemart.schemas import (
     KEY,
     MIRROR_SCHEMA,
 )
-from ratemart.session import checkpoint_root, configure, scratch_dir, table_path
+from ratemart.session import configure, scratch_dir, table_path
 from ratemart.sources.tables import landing_log, listings, mirror
 
 
@@ -39,9 +39,11 @@ def flatten_records(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def staging_star(spark: SparkSession, tables: str) -> DataFrame:
-    """Replay the whole landing log into star staging."""
+    """Replay the whole landing log into the stored star staging table."""
     configure(spark)
-    return staging.staging_star(landing_log(spark, tables), run_ts=FIXED_RUN_TS)
+    root = scratch_dir(spark, "staging-star")
+    warehouse.upsert_staging(spark, root, _staged(spark, tables))
+    return warehouse.read_stored(spark, root, warehouse.STAGING)
 
 
 def staging_wide(spark: SparkSession, tables: str) -> DataFrame:
@@ -60,8 +62,12 @@ def fx_metrics_star(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fx_daily_wide(spark: SparkSession, tables: str) -> DataFrame:
-    """The wide table's rows from the mirror's staging."""
+    """Replace the stored wide table with the rows of the mirror's staging."""
     configure(spark)
+    return warehouse.replace_table(spark, scratch_dir(spark, "fx-daily"), _wide(spark, tables))
+
+
+def _wide(spark: SparkSession, tables: str) -> DataFrame:
     return marts.wide_metrics(staging.staging_wide(mirror(spark, tables)))
 
 
@@ -240,9 +246,10 @@ def duplicate_batches(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def star_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    """Mirror records the strict star build would refuse, with the reason."""
+    """Put the mirror records the strict star build would refuse in a quarantine table."""
     configure(spark)
-    return audits.star_rejects(mirror(spark, tables), listings(spark, tables))
+    rejects = audits.star_rejects(mirror(spark, tables), listings(spark, tables))
+    return warehouse.replace_table(spark, scratch_dir(spark, "star-rejects"), rejects)
 
 
 # ---------------------------------------------------------------------------------------
@@ -307,12 +314,15 @@ def constraint_gate(spark: SparkSession, tables: str) -> DataFrame:
 def quality_report(spark: SparkSession, tables: str) -> DataFrame:
     """The nine declared data tests; staging tests run before the wide table is built."""
     configure(spark)
-    checkpoint_root(spark)
-    # Staged once and checkpointed: both test groups read it without parsing the mirror again.
-    stg = _wide_staging(spark, tables).checkpoint()
-    first = quality.staging_tests(stg, FIXED_AS_OF)
-    staging_results = spark.createDataFrame(first.collect(), first.schema)
-    return staging_results.unionByName(quality.mart_tests(marts.wide_metrics(stg)))
+    # Staged once and persisted: both test groups read it without parsing the mirror again.
+    stg = _wide_staging(spark, tables).persist()
+    try:
+        first = quality.staging_tests(stg, FIXED_AS_OF)
+        results = first.collect()
+        results += quality.mart_tests(marts.wide_metrics(stg)).collect()  # nine rows in all
+    finally:
+        stg.unpersist()
+    return spark.createDataFrame(results, first.schema)
 
 
 def mirror_parity(spark: SparkSession, tables: str) -> DataFrame:
@@ -323,7 +333,7 @@ def mirror_parity(spark: SparkSession, tables: str) -> DataFrame:
 
 def star_wide_parity(spark: SparkSession, tables: str) -> DataFrame:
     """Keys missing from one build or disagreeing between them."""
-    return mirror_plans.star_wide_parity(fx_metrics_star(spark, tables), fx_daily_wide(spark, tables))
+    return mirror_plans.star_wide_parity(fx_metrics_star(spark, tables), _wide(spark, tables))
 
 
 # ---------------------------------------------------------------------------------------

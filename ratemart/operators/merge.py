@@ -22,6 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ratemart.session import checkpoint_root
+
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -65,7 +67,8 @@ def merge_rows(
     A key present in the source takes the source row (``insert`` or ``update``, even when
     the values are equal); other target rows stay (``untouched``). Columns are the source's.
     With ``newer``, a column ordering row versions, a source row replaces a target row only
-    when its version is greater, so merges may arrive in any order.
+    when its version is greater, so merges may arrive in any order. A target row stored
+    without a version is older than any that has one.
     """
     values = [c for c in source.columns if c not in keys]
     s = source.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in values], F.lit(True).alias("_in_s"))
@@ -73,7 +76,9 @@ def merge_rows(
     joined = t.join(s, list(keys), "full")
     in_s = F.col("_in_s").isNotNull()
     if newer is not None:
-        in_s = in_s & (F.col("_in_t").isNull() | (F.col(f"_s_{newer}") > F.col(f"_t_{newer}")))
+        in_s = in_s & (
+            F.col("_in_t").isNull() | F.col(f"_t_{newer}").isNull() | (F.col(f"_s_{newer}") > F.col(f"_t_{newer}"))
+        )
     op = F.when(in_s & F.col("_in_t").isNotNull(), "update").when(in_s, "insert").otherwise("untouched")
     return joined.select(
         *keys,
@@ -99,6 +104,9 @@ def upsert(
         m = obs.get
         return MergeCounts(m["inserted"], 0, 0)
 
+    # Computed once: both the touched partitions and the merge read the checkpoint.
+    checkpoint_root(spark)
+    source = source.checkpoint()
     touched = [r[0] for r in source.select(partition_by).distinct().collect()]
     target = spark.read.schema(source.schema).parquet(path)
     target_rows = target.count()

@@ -9,6 +9,7 @@ recovery path is replay.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from ratemart.operators.merge import MergeCounts, path_exists
 from ratemart.plans import incremental, landing, staging, warehouse
 from ratemart.schemas import DEFAULT_START_DATE, RAW_SCHEMA
-from ratemart.sources import feed
+from ratemart.session import checkpoint_root
+from ratemart.sources.feed import register
 
 
 @dataclass
@@ -39,26 +41,36 @@ def next_start_date(spark: SparkSession, root: str, default: dt.date = DEFAULT_S
 
 def fetch(spark: SparkSession, start: dt.date, feed_options: dict) -> DataFrame:
     """Responses of the rate feed from ``start`` (inclusive) to the configured end."""
-    feed.register(spark)
+    register(spark)
     return spark.read.format("ratefeed").options(**feed_options, start=start.isoformat()).load()
 
 
+def feed(spark: SparkSession, options: dict) -> Callable[[dt.date], DataFrame]:
+    """The HTTP rate feed as the ``responses`` of a daily run."""
+    return lambda start: fetch(spark, start, options)
+
+
 def run_daily(
     spark: SparkSession,
     root: str,
     mirror_path: str,
     export_path: str,
     listings: DataFrame,
-    feed_options: dict,
+    responses: Callable[[dt.date], DataFrame],
     *,
     start: dt.date | None = None,
     run_ts: dt.datetime | None = None,
 ) -> RunReport:
-    """Run every step once against the warehouse at ``root`` and the mirror folder."""
+    """Run every step once against the warehouse at ``root`` and the mirror folder.
+
+    ``responses`` gives what the provider answers (fetched_at, source, payload) for a start
+    date. It is checkpointed before anything else reads it, so nothing is fetched twice.
+    """
+    checkpoint_root(spark)
     first = start or next_start_date(spark, root)
     raw_path = warehouse.location(root, warehouse.RAW)
-    responses = fetch(spark, first, feed_options).withColumn("arrival", F.monotonically_increasing_id())
-    landed = landing.land(spark, responses, raw_path, ["fetched_at", "arrival"]).count()
+    fetched = responses(first).withColumn("arrival", F.monotonically_increasing_id()).checkpoint()
+    landed = landing.land(spark, fetched, raw_path, ["fetched_at", "arrival"]).count()
     raw = spark.read.schema(RAW_SCHEMA).option("recursiveFileLookup", "true").parquet(raw_path)
     staged = staging.staging_star(raw, run_ts=run_ts)
     staging_counts = warehouse.upsert_staging(spark, root, staged)

@@ -106,11 +106,12 @@ def atomic_append(spark: SparkSession, rows: DataFrame, table_path: str, name: s
     """Append ``rows`` to the folder table at ``table_path`` all or nothing.
 
     The rows are written to a hidden folder inside the table (ignored by readers) and the
-    folder is renamed to a visible name after the write succeeded. The hidden folder is
-    created by this call, and removed by it if the write fails. Returns the new folder.
+    folder is renamed to a visible name after the write succeeded. The hidden folder is new
+    in every call, so one that a killed load left behind does no harm, and is removed if the
+    write fails. Returns the new folder.
     """
     token = name or uuid.uuid4().hex
-    hidden = f"{table_path.rstrip('/')}/_incoming-{token}"
+    hidden = f"{table_path.rstrip('/')}/_incoming-{uuid.uuid4().hex}"
     final = f"{table_path.rstrip('/')}/load-{token}"
     fs, hidden_p = _fs(spark, hidden)
     try:

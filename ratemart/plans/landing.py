@@ -23,6 +23,9 @@ from ratemart.plans import incremental
 from ratemart.schemas import RAW_SCHEMA
 
 
+PARTITION_BYTES = 64 << 20  # payload text sorted and written by one task
+
+
 def non_empty(responses: DataFrame) -> DataFrame:
     """Responses whose payload is not an empty JSON array."""
     array = J.as_array(J.payload_variant("payload"), strict=False)
@@ -33,7 +36,8 @@ def land(spark: SparkSession, responses: DataFrame, log_path: str, order: Sequen
     """Append ``responses`` (fetched_at, source, payload, plus the ``order`` columns) to the
     log at ``log_path`` and return the landed rows."""
     start = incremental.id_watermark(spark, log_path)
-    parts = max(spark.sparkContext.defaultParallelism, 1)
+    size = responses.agg(F.sum(F.octet_length("payload").cast("bigint"))).first()[0] or 0
+    parts = 1 + size // PARTITION_BYTES
     ordered = (
         non_empty(responses)
         .repartitionByRange(parts, *order)

@@ -18,7 +18,7 @@ from ratemart.operators.checks import enforce, fact_violations
 from ratemart.operators.merge import MergeCounts, insert_if_absent, path_exists, upsert
 from ratemart.plans import marts
 from ratemart.plans.staging import run_timestamp
-from ratemart.schemas import FACT_KEY, KEY, METRICS_COLUMNS
+from ratemart.schemas import FACT_KEY, FACT_SCHEMA, KEY, METRICS_COLUMNS, RAW_SCHEMA, STAGING_STAR_SCHEMA
 
 RAW = "raw/api_response"
 STAGING = "staging/stg_exchange_rate"
@@ -27,6 +27,7 @@ METRICS = "mart/fx_daily"
 DIM_DATE = "mart/dim_date"
 DIM_CURRENCY = "mart/dim_currency"
 PARTITION = "year"
+SCHEMAS = {RAW: RAW_SCHEMA, STAGING: STAGING_STAR_SCHEMA, FACT: FACT_SCHEMA}
 
 
 def location(root: str, table: str) -> str:
@@ -34,11 +35,18 @@ def location(root: str, table: str) -> str:
 
 
 def read_stored(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A stored table without its partition column."""
-    df = spark.read.parquet(location(root, table))
+    """A stored table without its partition column; it may be empty."""
+    reader = spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else spark.read
+    df = reader.parquet(location(root, table))
     return df.drop(PARTITION) if PARTITION in df.columns else df
 
 
+def replace_table(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """Replace the stored table at ``path`` in full and return what it now holds."""
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def upsert_staging(spark: SparkSession, root: str, staged: DataFrame) -> MergeCounts:
     """Merge staged rows (key, rate, loaded_at) into the staging table by key."""
     rows = staged.select(*KEY, "rate", "loaded_at", F.year("source_date").alias(PARTITION))
@@ -90,8 +98,6 @@ def stored_metrics_view(spark: SparkSession, root: str, name: str = marts.METRIC
 def init_warehouse(spark: SparkSession, root: str, listings: DataFrame) -> DataFrame:
     """Create the raw, staging and mart layers, seed both dimensions and define the metrics
     view. Safe to repeat. Returns one row per table with its location and row count."""
-    from ratemart.schemas import FACT_SCHEMA, RAW_SCHEMA, STAGING_STAR_SCHEMA
-
     empty = {
         RAW: spark.createDataFrame([], RAW_SCHEMA),
         STAGING: spark.createDataFrame([], STAGING_STAR_SCHEMA).withColumn(PARTITION, F.lit(None).cast("int")),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -37,7 +38,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint directory). Only
-    when neither is set, as in local tests, a fresh local folder is created and set.
+    when neither is set and Spark runs on this machine alone, as in tests, a fresh local
+    folder is created and set; on a cluster that is an error, since executors could not
+    share it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -46,6 +49,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
         root = tempfile.mkdtemp(prefix="ratemart-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

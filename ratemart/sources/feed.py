@@ -6,8 +6,8 @@ parallel and no single response grows with the range. Each chunk yields one row:
 fetched_at, source and the response body (JSON text), ready to land.
 
 Requests time out after 10 seconds and are retried 3 times with exponential backoff
-(factor 1 second) on statuses 429, 500, 502, 503 and 504; any other HTTP error fails the
-read. The transport is pluggable: option ``transport`` names a ``module:function`` taking
+(factor 1 second) on statuses 429, 500, 502, 503 and 504 and on lost or refused
+connections; any other HTTP error fails the read. The transport is pluggable: option ``transport`` names a ``module:function`` taking
 ``(url, params, timeout)`` and returning ``(status, body)``; the default uses ``urllib``.
 
 Options: ``url``, ``start`` (ISO date), ``end`` (ISO date, default today), ``base``
@@ -50,11 +50,16 @@ def urllib_transport(url: str, params: dict, timeout: float):
 def fetch_with_retries(transport, url: str, params: dict, sleep=time.sleep) -> str:
     """Call ``transport`` until it answers 200, retrying the transient statuses."""
     for attempt in range(RETRIES + 1):
-        status, body = transport(url, params, TIMEOUT_SECONDS)
-        if status == 200:
-            return body
-        if status not in RETRY_STATUSES or attempt == RETRIES:
-            raise FeedError(f"{url} answered {status} for {params}")
+        try:
+            status, body = transport(url, params, TIMEOUT_SECONDS)
+        except OSError as error:  # timeouts, and connections that fail or break off
+            if attempt == RETRIES:
+                raise FeedError(f"{url} did not answer for {params}") from error
+        else:
+            if status == 200:
+                return body
+            if status not in RETRY_STATUSES or attempt == RETRIES:
+                raise FeedError(f"{url} answered {status} for {params}")
         sleep(BACKOFF_FACTOR * (2**attempt))
     raise FeedError("unreachable")
 
@@ -89,8 +94,8 @@ class RateFeedReader(DataSourceReader):
     def read(self, partition: DateChunk):
         o = self.options
         params = {
-            "start_date": partition.start,
-            "end_date": partition.end,
+            "from": partition.start,
+            "to": partition.end,
             "base": o.get("base", "USD"),
             "quotes": o.get("quotes", "THB,JPY,EUR,GBP,SGD"),
             "providers": o.get("provider", "ECB"),

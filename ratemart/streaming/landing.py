@@ -4,8 +4,9 @@
   by key, a row replacing the stored one only when its record is newer (fetch time, batch
   id, position), so any split into micro-batches, and any replay of one after a restart,
   gives the same table.
-- ``mirror_stream`` appends each micro-batch to the mirror all or nothing, in a folder named
-  after the batch's epoch; a replayed epoch finds its folder and appends nothing again.
+- ``mirror_stream`` appends each micro-batch to the mirror all or nothing, less the batches
+  that the mirror already has; so neither a replayed micro-batch nor a second stream with a
+  new checkpoint appends anything again, and none is left out.
 - ``volume_stream`` counts provider volume per UTC fetch day with an event-time watermark
   on ``fetched_at``; each day is emitted once, when the watermark closes it.
 
@@ -26,8 +27,11 @@ from ratemart.schemas import KEY, RAW_SCHEMA
 
 
 def read_landing_stream(spark: SparkSession, log_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing log as a stream of batches, under its fixed schema."""
-    reader = spark.readStream.schema(RAW_SCHEMA)
+    """The landing log as a stream of batches, under its fixed schema.
+
+    Each load lies in a folder of its own below the log; hidden ones are not finished yet.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMA).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(log_path)
@@ -77,11 +81,11 @@ def mirror_stream(
     """Append every landed batch with an id above ``above_id`` to the mirror, once."""
 
     def append(batch: DataFrame, epoch: int) -> None:
-        name = f"epoch-{epoch}"
-        if path_exists(batch.sparkSession, f"{mirror_path.rstrip('/')}/load-{name}"):
-            return
         rows = batch.where(F.col("id") > F.lit(above_id)).select("id", "fetched_at", "source", "payload")
-        incremental.atomic_append(batch.sparkSession, rows, mirror_path, name=name)
+        if path_exists(batch.sparkSession, mirror_path):
+            mirrored = incremental.read_mirror(batch.sparkSession, mirror_path).where(F.col("id") > F.lit(above_id))
+            rows = rows.join(mirrored.select("id"), "id", "left_anti")
+        incremental.atomic_append(batch.sparkSession, rows, mirror_path)
 
     return (
         read_landing_stream(spark, log_path, max_files_per_trigger)

@@ -7,15 +7,16 @@ array for the requested dates. Rates are invented for the test.
 import json
 
 _seen = set()
+_calls = []
 
 
 def respond(url, params, timeout):
-    key = (params["start_date"], params["end_date"])
+    key = (params["from"], params["to"])
     if key not in _seen:
         _seen.add(key)
         return 503, "busy"
     recs = [
-        {"date": params["start_date"], "base": params["base"], "quote": q, "rate": 1.5}
+        {"date": params["from"], "base": params["base"], "quote": q, "rate": 1.5}
         for q in params["quotes"].split(",")
     ]
     return 200, json.dumps(recs)

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from ratemart.plans import incremental, warehouse
-from ratemart.plans.daily_run import next_start_date, run_daily
+from ratemart.plans.daily_run import feed, next_start_date, run_daily
 from ratemart.session import scratch_dir
 
 
@@ -15,11 +15,13 @@ def test_two_runs(spark):
     )
     root, mirror, export = (scratch_dir(spark, n) for n in ("elt", "elt-mirror", "elt-export"))
     opts = {"url": "http://feed.invalid/rates", "end": "2024-02-15", "chunk_days": "31", "transport": "tests.fake_feed:respond"}
+    warehouse.init_warehouse(spark, root, listings)
     assert next_start_date(spark, root) == dt.date(2024, 1, 1)
-    first = run_daily(spark, root, mirror, export, listings, opts, run_ts=dt.datetime(2024, 2, 15))
+    responses = feed(spark, opts)
+    first = run_daily(spark, root, mirror, export, listings, responses, run_ts=dt.datetime(2024, 2, 15))
     assert first.landed == 2 and first.synced == 2 and first.fact.inserted == 10
     assert next_start_date(spark, root) == dt.date(2024, 2, 1)
-    second = run_daily(spark, root, mirror, export, listings, opts, run_ts=dt.datetime(2024, 2, 16))
+    second = run_daily(spark, root, mirror, export, listings, responses, run_ts=dt.datetime(2024, 2, 16))
     assert second.start_date == dt.date(2024, 2, 1) and second.landed == 1 and second.synced == 1
     assert incremental.id_watermark(spark, mirror) == 3
     assert warehouse.read_stored(spark, root, warehouse.FACT).count() == 10

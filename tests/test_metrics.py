@@ -80,3 +80,13 @@ def test_double_profile_averages_in_decimal(spark):
     df = spark.createDataFrame([(DAYS[0], "USD", "EUR", 1.0000005), (DAYS[1], "USD", "EUR", 1.0000015)], schema)
     row = rolling_metrics(df, exact=False).orderBy("source_date").collect()[0]
     assert row.ma_7d == 1.000001
+
+
+def test_exact_tie_is_no_outlier(spark):
+    from decimal import Decimal
+
+    from ratemart.plans.reports import rate_outliers
+
+    row = (dt.date(2024, 1, 2), "USD", "EUR", Decimal("2.05"), Decimal("1.00"), Decimal("0.35"))
+    columns = "source_date date, base_currency string, target_currency string, rate decimal(12,6), ma_30d decimal(12,6), volatility_30d decimal(12,6)"
+    assert rate_outliers(spark.createDataFrame([row], columns)).isEmpty()

@@ -1,6 +1,8 @@
 """Physical plan shape of the flagship: native expressions, one window, broadcast calendar."""
 
 from ratemart import jobs
+from ratemart.plans import staging
+from ratemart.sources.tables import landing_log
 
 
 def _plan(df):
@@ -14,5 +16,5 @@ def test_flagship_plan(spark, small):
 
 
 def test_latest_record_combines_before_shuffle(spark, small):
-    plan = _plan(jobs.staging_star(spark, small))
+    plan = _plan(staging.staging_star(landing_log(spark, small)))
     assert "WindowGroupLimit" in plan
