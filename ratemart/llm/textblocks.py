@@ -77,7 +77,19 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str = "text", most: int = BL
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the spans data[start:end], each byte mapped by ``fold`` first."""
+    """64-bit hashes of the spans data[start:end], each byte mapped by ``fold`` first.
+
+    The spans are in ascending order and don't overlap. Long data is worked off in parts.
+    """
+    if len(data) > 2 * BLOCK_BYTES and len(start) > 1:
+        cuts = np.unique(np.searchsorted(start, np.arange(0, len(data), BLOCK_BYTES)))
+        cuts = [0, *cuts[(cuts > 0) & (cuts < len(start))].tolist(), len(start)]
+        if len(cuts) > 2:
+            parts = []
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                low, high = start[a], end[b - 1]
+                parts.append(span_hashes(data[low:high], start[a:b] - low, end[a:b] - low, fold))
+            return np.concatenate(parts)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[fold][data] * _power(len(data)), out=sums[1:])
     spans = (sums[end] - sums[start]) * _power(len(data) + 1, inverse=True)[start]

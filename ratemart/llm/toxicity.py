@@ -174,13 +174,14 @@ class _Part:
 
 def _texts_with(own: Passages) -> np.ndarray:
     """For each n-gram bucket, in how many texts it occurs."""
-    doc = np.repeat(own.doc, np.diff(own.first_word))
-    pairs = np.unique(own.word.astype(np.int64) * own.texts + doc)
-    word, doc = pairs // own.texts, pairs % own.texts
-    size = np.diff(own.first_gram)[word]
-    place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-    grams = own.grams[np.repeat(own.first_gram[word], size) + place].astype(np.int64)
-    return np.bincount(np.unique(grams * own.texts + np.repeat(doc, size)) // own.texts, minlength=BUCKETS)
+    counts = np.zeros(BUCKETS, np.int64)
+    text_at = own.first_word[np.searchsorted(own.doc, np.arange(own.texts + 1))]
+    for text in range(own.texts):
+        word = np.unique(own.word[text_at[text] : text_at[text + 1]])
+        size = own.first_gram[word + 1] - own.first_gram[word]
+        place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        counts[np.unique(own.grams[np.repeat(own.first_gram[word], size) + place])] += 1
+    return counts
 
 
 def _calibrate(logit: np.ndarray, label: np.ndarray) -> tuple[float, float]:
