@@ -33,8 +33,9 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
 
     Of equal payloads of at least ``least_bytes`` the one with the largest page_id becomes a
     response and the others revisits of it, without payload. A NULL html is an empty payload.
-    Rows without page_id are always responses. White space in a url is percent-encoded; a
-    NULL url leaves the record without target. Other columns are ignored.
+    Rows without page_id are always responses; rows that repeat one are records of their own.
+    White space in a url is percent-encoded; a NULL url leaves the record without target.
+    Other columns are ignored.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload")).withColumns(
@@ -45,10 +46,9 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
     revisits = (
         large.join(kept.where("refers_to != least").drop("least"), ["digest", "size"])
         .where("page_id != refers_to")
-        .select("page_id", "refers_to")
         .distinct()
     )
-    rows = rows.join(revisits, "page_id", "left")
+    rows = rows.join(revisits, ["page_id", "digest", "size"], "left")
     again = F.col("refers_to").isNotNull()
     block = F.concat(F.lit(HTTP), F.when(again, "").otherwise(F.col("payload")))
     url = F.regexp_replace("url", r"[\x00-\x20\x7f]", "%20")

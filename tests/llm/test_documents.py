@@ -166,6 +166,14 @@ def test_web_archives(spark):
         assert found[page] == (page, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), *kind)
 
 
+def test_a_repeated_page_is_a_revisit_only_with_an_equal_payload(spark):
+    path = scratch_dir(spark, "warc-test")
+    pages = [(1, None, "same"), (1, None, "other"), (2, None, "same")]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    found = sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.page_records(spark, path).collect())
+    assert found == [(1, 4, "revisit", 2), (1, 5, "response", None), (2, 4, "response", None)]
+
+
 def test_surrogates(spark):
     # All of these entities are made up.
     text = "Mr Smith (a.b@mail.example.com, 10.1.2.3) met Frau Meier. A.B@mail.example.com, +1 (555) 555-0100, 4111111111111111."
