@@ -13,6 +13,8 @@ from ratemart.llm import contamination, jobs, mixing, near_duplicates, toxicity
 from ratemart.session import scratch_dir
 from ratemart.sources.tables import read_table
 
+SIMILARITY_PERCENT = 80  # documents that share this much of their passages are near duplicates
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove documents with a toxic passage."""
@@ -21,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return near_duplicates.without_near_duplicates(docs)
+    return near_duplicates.without_near_duplicates(docs, SIMILARITY_PERCENT)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

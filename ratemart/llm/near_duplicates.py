@@ -30,14 +30,27 @@ from ratemart.llm.components import components
 from ratemart.llm.textblocks import ShingleSets, Words, blocks, byte_table, mix, text_buffer
 
 WORDS_PER_SHINGLE = 5
-MIN_SIMILARITY_PERCENT = 85
-COLLECTIONS = 10  # a pair at the limit shares two or more of them with probability 0.99993
+MIN_SIMILARITY_PERCENT = 85  # unless the caller sets another limit
 HASHES_PER_COLLECTION = 2
+MOST_MISSED = 1e-4  # probability that a pair at the limit has no table key in common
 SKETCH_BITS = 20  # counters for how common shingles are: 4 MB, whatever the input
 
 _FOLD = byte_table(lower=True)
 _IS_WORD = ~np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
-_SEEDS = mix(np.arange(2 * COLLECTIONS * HASHES_PER_COLLECTION, dtype=np.uint64), 7)
+
+
+def collections(percent: int) -> int:
+    """How many collections a document needs for pairs at the limit to share two or more of them."""
+    if not 0 < percent <= 100:
+        raise ValueError(f"a similarity of {percent} % is not above 0 and up to 100")
+    same, n = (percent / 100) ** HASHES_PER_COLLECTION, 2
+    while (1 - same) ** n + n * same * (1 - same) ** (n - 1) > MOST_MISSED:
+        n += 1
+    return n
+
+
+def _columns(count: int) -> list[str]:
+    return [f"u{i}" for i in range(count)]
 
 
 def shingle_sets(column: pa.Array) -> ShingleSets:
@@ -45,64 +58,62 @@ def shingle_sets(column: pa.Array) -> ShingleSets:
     return ShingleSets(Words(*text_buffer(column), _IS_WORD, _FOLD), WORDS_PER_SHINGLE)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
-        sets = shingle_sets(block.column("text"))
-        full = np.flatnonzero(sets.size)
-        at = sets.first[:-1][full]
-        found = np.zeros((2 + COLLECTIONS, block.num_rows), np.uint64)
-        if len(full):
-            for i in range(2):
-                found[i, full] = np.add.reduceat(mix(sets.hash, 11 + i), at)
-            for i in range(COLLECTIONS):
-                for j in range(HASHES_PER_COLLECTION):
-                    k = 2 * (i * HASHES_PER_COLLECTION + j)
-                    low = np.minimum.reduceat((sets.hash ^ _SEEDS[k]) * (_SEEDS[k + 1] | np.uint64(1)), at)
-                    found[2 + i, full] = mix(found[2 + i, full] ^ low, j)
-        columns = [block.column("doc_id"), pa.array(sets.size.astype(np.int64)), *(pa.array(x.view(np.int64)) for x in found)]
-        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_a", "set_b", *_COLUMNS])
-
-
-_COLUMNS = [f"u{i}" for i in range(COLLECTIONS)]
-_SIGNATURE = ", ".join(f"{name} long" for name in ["doc_id", "n_shingles", "set_a", "set_b", *_COLUMNS])
-
-
-def signatures(docs: DataFrame) -> DataFrame:
-    """Per document: the size and a 128-bit identity of its shingle set, and its collections."""
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_signatures, _SIGNATURE)
-
-
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, "text_a"):
-        a, b = shingle_sets(block.column("text_a")), shingle_sets(block.column("text_b"))
-        linked = np.zeros(block.num_rows, bool)
-        for i in range(block.num_rows):
-            x, y = a.of(i), b.of(i)
-            if len(x) and len(y):
-                common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-                linked[i] = 100 * common >= MIN_SIMILARITY_PERCENT * (len(x) + len(y) - common)
-        yield block.select(["a", "b"]).filter(pa.array(linked))
-
-
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, count: int) -> DataFrame:
+    """Per document: the size and a 128-bit identity of its shingle set, and its ``count`` collections."""
+    seeds = mix(np.arange(2 * count * HASHES_PER_COLLECTION, dtype=np.uint64), 7)
+    names = ["doc_id", "n_shingles", "set_a", "set_b", *_columns(count)]
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            sets = shingle_sets(block.column("text"))
+            full = np.flatnonzero(sets.size)
+            at = sets.first[:-1][full]
+            found = np.zeros((2 + count, block.num_rows), np.uint64)
+            if len(full):
+                for i in range(2):
+                    found[i, full] = np.add.reduceat(mix(sets.hash, 11 + i), at)
+                for i in range(count):
+                    for j in range(HASHES_PER_COLLECTION):
+                        k = 2 * (i * HASHES_PER_COLLECTION + j)
+                        low = np.minimum.reduceat((sets.hash ^ seeds[k]) * (seeds[k + 1] | np.uint64(1)), at)
+                        found[2 + i, full] = mix(found[2 + i, full] ^ low, j)
+            columns = [block.column("doc_id"), pa.array(sets.size.astype(np.int64)), *(pa.array(x.view(np.int64)) for x in found)]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    schema = ", ".join(f"{name} long" for name in names)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text_a"):
+            a, b = shingle_sets(block.column("text_a")), shingle_sets(block.column("text_b"))
+            linked = np.zeros(block.num_rows, bool)
+            for i in range(block.num_rows):
+                x, y = a.of(i), b.of(i)
+                if len(x) and len(y):
+                    common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+                    linked[i] = 100 * common >= percent * (len(x) + len(y) - common)
+            yield block.select(["a", "b"]).filter(pa.array(linked))
+
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null and text is not null")
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")), side)
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long")
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(similar, "a long, b long")
 
 
-def buckets(classes: DataFrame) -> DataFrame:
+def buckets(classes: DataFrame, count: int) -> DataFrame:
     """(key, id, n_shingles): the rows of every table key that two or more rows share."""
-    keys = F.array(*[
-        F.xxhash64(F.lit(COLLECTIONS * i + j), _COLUMNS[i], _COLUMNS[j]) for i, j in combinations(range(COLLECTIONS), 2)
-    ])
+    names = _columns(count)
+    keys = F.array(*[F.xxhash64(F.lit(count * i + j), names[i], names[j]) for i, j in combinations(range(count), 2)])
     rows = classes.select(F.explode(keys).alias("key"), "id", "n_shingles")
     shared = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     return rows.join(shared, "key")
 
 
-def central_pairs(members: DataFrame) -> DataFrame:
+def central_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Each row of a bucket with the bucket's most central row: that whose own buckets hold the most rows.
 
     Only pairs whose set sizes allow enough similarity are returned, each once.
@@ -116,14 +127,14 @@ def central_pairs(members: DataFrame) -> DataFrame:
     )
     return (
         members.join(centre, "key")
-        .where((F.col("id") != F.col("b")) & _sizes_allow(F.col("n_shingles"), F.col("n_b")))
+        .where((F.col("id") != F.col("b")) & _sizes_allow(F.col("n_shingles"), F.col("n_b"), percent))
         .select(F.col("id").alias("a"), "b")
         .distinct()
     )
 
 
-def _sizes_allow(n: F.Column, m: F.Column) -> F.Column:
-    return 100 * F.least(n, m) >= MIN_SIMILARITY_PERCENT * F.greatest(n, m)
+def _sizes_allow(n: F.Column, m: F.Column, percent: int) -> F.Column:
+    return 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +153,7 @@ def _add_counts(table: pa.Table) -> pa.Table:
     return pa.table({"part": table.column("part").slice(0, 1), "counts": pa.array([clipped.tobytes()])})
 
 
-def prefix_pairs(rows: DataFrame, docs: DataFrame) -> DataFrame:
+def prefix_pairs(rows: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Pairs of ``rows`` (id, component) in different components that may be similar enough.
 
     Shingles are ordered from rare to common by a sketch of fixed size; any order finds all
@@ -166,7 +177,7 @@ def prefix_pairs(rows: DataFrame, docs: DataFrame) -> DataFrame:
             order = np.lexsort((sets.hash, often, sets.doc))
             place = np.arange(len(order)) - np.repeat(sets.first[:-1], sets.size)
             size = np.repeat(sets.size, sets.size)
-            early = place <= size - -(-MIN_SIMILARITY_PERCENT * size // 100)
+            early = place <= size - -(-percent * size // 100)
             doc = sets.doc[early]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -190,7 +201,7 @@ def prefix_pairs(rows: DataFrame, docs: DataFrame) -> DataFrame:
             b,
             (F.col("a.shingle") == F.col("b.shingle"))
             & (F.col("a.component") < F.col("b.component"))
-            & ((100 + MIN_SIMILARITY_PERCENT) * most >= MIN_SIMILARITY_PERCENT * total),
+            & ((100 + percent) * most >= percent * total),
         )
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
         .distinct()
@@ -202,28 +213,30 @@ def _label(rows: DataFrame, links: DataFrame) -> DataFrame:
     return rows.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): n_shingles, component_id and kept.
 
+    Documents are linked if their shingle sets have at least ``percent`` % of their union in common.
     component_id is the smallest doc_id that can be reached over links; kept marks that one
     document. Documents without words or text have no shingles and stay alone. A row without
     doc_id is returned with a NULL component_id and kept true. Rows that repeat a doc_id are
     versions of one document. Other columns of ``docs`` are ignored.
     """
-    signed = signatures(docs).checkpoint()
+    count = collections(percent)
+    signed = signatures(docs, count).checkpoint()
     same = ["n_shingles", "set_a", "set_b"]
     classes = (
         signed.where("n_shingles > 0 and doc_id is not null")
         .groupBy(*same)
-        .agg(F.min("doc_id").alias("id"), *(F.max(c).alias(c) for c in _COLUMNS))
+        .agg(F.min("doc_id").alias("id"), *(F.max(c).alias(c) for c in _columns(count)))
         .checkpoint()
     )
-    members = buckets(classes).checkpoint()
-    links = confirmed(central_pairs(members), docs).checkpoint()
+    members = buckets(classes, count).checkpoint()
+    links = confirmed(central_pairs(members, percent), docs, percent).checkpoint()
     labelled = _label(members, links)
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     open_rows = labelled.join(mixed.select("key"), "key").select("id", "component").distinct()
-    more = confirmed(prefix_pairs(open_rows, docs), docs)
+    more = confirmed(prefix_pairs(open_rows, docs, percent), docs, percent)
     final = _label(classes.select("id", *same), links.union(more)).select(*same, "component")
     return signed.select("doc_id", *same).join(final, same, "left").select(
         "doc_id",
@@ -233,7 +246,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """``docs`` without the documents that near_duplicates does not keep."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    dropped = near_duplicates(docs, percent).where("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from ratemart.llm import contamination, language, line_rules, near_duplicates, sharding, surrogates, toxicity, warc
 from ratemart.session import scratch_dir
 
@@ -84,6 +85,16 @@ def test_links_beyond_the_central_row(spark):
     assert {r.component_id for r in found if r.doc_id >= 20} == {20}
 
 
+def test_the_similarity_limit_is_the_callers(spark):
+    """Two texts that have 81 % of their shingles in common."""
+    base = invented(21, 200, 10_000).split()
+    docs = frame(spark, [(1, " ".join(base)), (2, " ".join("new" if i in (30, 70, 110, 150) else w for i, w in enumerate(base)))])
+    assert {r.component_id for r in near_duplicates.near_duplicates(docs, 85).collect()} == {1, 2}
+    assert {r.component_id for r in near_duplicates.near_duplicates(docs, 80).collect()} == {1}
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
+    assert near_duplicates.collections(85) == 10 and near_duplicates.collections(80) == 13
+
+
 def test_contamination(spark, odd_rows):
     text = odd_rows[0][1].split()
     items = [("a", " ".join(text[20:45])), ("b", "one TWO"), ("b", "one TWO"), (None, "日本語"), ("c", None), ("d", "not there at all")]
