@@ -203,6 +203,23 @@ def test_surrogates(spark):
     assert len({r.surrogate for r in table}) == 49 * 49 and not {r.surrogate for r in table} & {r.entity for r in table}
 
 
+def test_surrogates_of_whole_names_and_national_phone_numbers(spark):
+    # All of these people and numbers are made up.
+    phones = ["(743) 555-3824", "743-555-3824", "+7 (495) 123-45-67", "+49 (0)30 1234567", "06 12 34 56 78", "0171 2345678"]
+    rows = [
+        (1, "Mr. Karl Keller wrote. Keller left; KELLER and Karl met Herr Dr. von Berg-Adler at Kellers Haus. The end, Mr Keller."),
+        (2, "Call " + ", ".join(phones) + "."),
+        (3, "On 01-02-2024 and 2024-01-02, 12 345 678 of 1,234,567,890 Keller cellars; ISBN 978-3-16-148410-0."),
+    ]
+    found = {r.doc_id: r.text for r in surrogates.with_surrogates(frame(spark, rows), "secret").collect()}
+    name = re.search(r"Mr (\w+)\.$", found[1])[1]
+    given = re.match(r"Mr\. (\w+) ", found[1])[1]
+    shape = rf"Mr\. {given} {name} wrote\. {name} left; {name} and {given} met Herr Dr\. von \w+-\w+ at {name}s Haus\. The end, Mr {name}\."
+    assert re.fullmatch(shape, found[1]) and not re.search("(?i)karl|keller|berg|adler", found[1])
+    assert not any(x in found[2] for x in phones) and re.sub(r"\d", "0", found[2]) == re.sub(r"\d", "0", rows[1][1])
+    assert found[3] == rows[2][1]
+
+
 def test_toxicity_learns_words_and_their_misspellings(spark):
     draw = random.Random(5)
     insults = ["stupid", "idiot", "worthless"]
