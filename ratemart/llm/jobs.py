@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemart.llm import contamination as leaks
-from ratemart.llm import language, line_rules, mixing, near_duplicates, sharding, surrogates, token_files, toxicity, warc
+from ratemart.llm import (
+    language, line_rules, mixing, near_duplicates, quality, ranked_search, sharding, surrogates, token_files, toxicity, warc,
+)
 from ratemart.session import scratch_dir
 from ratemart.sources.tables import read_table
 
@@ -96,3 +98,16 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_dir(spark, "warc")
     warc.write_archives(read_table(spark, folder, "pages"), path)
     return warc.page_records(spark, path)
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents nearest to each benchmark item by the terms they share."""
+    return ranked_search.ranked(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned without the quarter of them marked held_out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "n_chars")
+    model = quality.fit(docs.where(_fold(4) != 2), read_table(spark, folder, "labels"), ["n_chars"])
+    found = quality.scores(docs, model, ["n_chars"])
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", "predicted")
