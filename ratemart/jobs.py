@@ -346,14 +346,13 @@ def _fresh_root(spark: SparkSession, name: str) -> str:
 
 
 def fact_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """Project the replayed staging into an empty fact, refusing the write on any constraint
-    violation; returns the stored fact."""
+    """Stage the landing log and project it into an empty fact, refusing the write on any
+    constraint violation; returns the stored fact."""
     configure(spark)
     root = _fresh_root(spark, "fact-upsert")
-    counts = warehouse.upsert_fact(
-        spark, root, _staged(spark, tables), listings(spark, tables).select("currency_code"), run_ts=FIXED_RUN_TS
-    )
-    spark.sparkContext.setJobDescription(f"fact_upsert: {counts.affected} rows affected")
+    warehouse.upsert_staging(spark, root, _staged(spark, tables))
+    staged = warehouse.read_stored(spark, root, warehouse.STAGING)
+    warehouse.upsert_fact(spark, root, staged, listings(spark, tables).select("currency_code"), run_ts=FIXED_RUN_TS)
     return warehouse.read_stored(spark, root, warehouse.FACT).select(*FACT_SCHEMA.fieldNames())
 
 
@@ -406,7 +405,7 @@ def ndjson_load(spark: SparkSession, tables: str) -> DataFrame:
     watermark = incremental.id_watermark(spark, table_path(tables, "mirror_batches"))
     if not incremental.export_ndjson(incremental.delta(landing_log(spark, tables), watermark), export):
         return spark.createDataFrame([], MIRROR_SCHEMA)
-    return incremental.load_ndjson(spark, export, target)
+    return incremental.load_ndjson(spark, export, target).appended
 
 
 def raw_landing(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,17 +1,18 @@
-"""Keyed writes to Parquet tables: upsert and insert-if-absent.
+"""Keyed writes to stored tables: upsert and insert-if-absent.
 
 Parquet has no MERGE, so an upsert is expressed with joins and a partition-scoped rewrite:
 
-1. find the partitions the incoming rows touch (a small distinct set, e.g. years);
-2. read only those partitions of the target (static partition pruning);
+1. find the partitions the incoming rows touch (a small distinct set, e.g. months);
+2. read only those partitions of the target;
 3. full-outer-join them with the incoming rows on the key: incoming rows win, untouched
    target rows stay, nothing is deleted;
-4. write the result with dynamic partition overwrite, which stages the new files and swaps
-   whole partition directories at commit, so a failed job leaves the table as it was.
+4. write the result beside the old data and commit it, which swaps all partitions at once, so
+   a write stopped at any point leaves the table as it was.
 
 Rows never move between partitions because the partition column derives from the key. The
-counts of inserted, updated and untouched rows are observed on the rows being written
-(``DataFrame.observe``), not by reading the table again.
+counts of inserted and updated rows are observed on the rows being written
+(``DataFrame.observe``) and the table's row count is part of its commit record, so nothing is
+read again to be counted.
 """
 
 from __future__ import annotations
@@ -22,7 +23,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ratemart.session import checkpoint_root
+from ratemart.operators import commits
+from ratemart.operators.commits import Commit, path_exists
+from ratemart.session import scratch_dir
+
+_PARTITION = "part"
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the partition of NULL
 
 
 @dataclass(frozen=True)
@@ -38,25 +44,17 @@ class MergeCounts:
         return self.inserted + self.updated
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
+def _write(spark: SparkSession, path: str, rows: DataFrame, partition: str) -> tuple[dict[str, str], int, int]:
+    """Write merged rows; the new data folders and the numbers of inserted and updated rows."""
+    seen = Observation()
     op = F.col("_op")
-    return (
-        df.observe(
-            obs,
-            F.count_if(op == "insert").alias("inserted"),
-            F.count_if(op == "update").alias("updated"),
-            F.count_if(op == "untouched").alias("untouched"),
-        ),
-        obs,
+    # Files of even size per partition; the rows are observed after the last shuffle, where a
+    # task that runs again is not counted twice.
+    rows = rows.withColumn(_PARTITION, F.expr(partition)).hint("rebalance", _PARTITION).observe(
+        seen, F.count_if(op == "insert").alias("inserted"), F.count_if(op == "update").alias("updated")
     )
+    parts = commits.write_data(spark, path, rows.drop("_op"), _PARTITION)
+    return parts, seen.get["inserted"], seen.get["updated"]
 
 
 def merge_rows(
@@ -92,35 +90,31 @@ def upsert(
     path: str,
     source: DataFrame,
     keys: Sequence[str],
-    partition_by: str,
+    partition: str,
     newer: str | None = None,
+    notes: dict[str, object] | None = None,
 ) -> MergeCounts:
-    """Upsert ``source`` into the Parquet table at ``path``, partitioned by ``partition_by``
-    (a column of ``source`` derived from the key). Creates the table when it is absent.
-    ``newer`` names a version column: then only newer source rows replace target rows."""
-    if not path_exists(spark, path):
-        rows, obs = _observed(source.withColumn("_op", F.lit("insert")), "upsert_create")
-        rows.drop("_op").write.mode("errorifexists").partitionBy(partition_by).parquet(path)
-        m = obs.get
-        return MergeCounts(m["inserted"], 0, 0)
-
-    # Computed once: both the touched partitions and the merge read the checkpoint.
-    checkpoint_root(spark)
-    source = source.checkpoint()
-    touched = [r[0] for r in source.select(partition_by).distinct().collect()]
-    target = spark.read.schema(source.schema).parquet(path)
-    target_rows = target.count()
-    affected = target.where(F.col(partition_by).isin(touched)).select(*source.columns)
-    rows, obs = _observed(merge_rows(affected, source, keys, newer), "upsert_merge")
-    (
-        rows.drop("_op")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
-    m = obs.get
-    return MergeCounts(m["inserted"], m["updated"], target_rows - m["updated"])
+    """Upsert ``source`` into the table at ``path``, creating it when it is absent.
+
+    The table is partitioned by ``partition``, an SQL expression whose value has to follow from
+    the key.
+    ``newer`` names a version column: then only newer source rows replace target rows.
+    ``notes`` are stored with the new rows, in the same step; other notes of the table stay.
+    """
+    old = commits.latest(spark, path) or Commit(-1, 0, source.schema)
+    if old.parts:
+        # Written once: both the touched partitions and the merge read this copy.
+        incoming = scratch_dir(spark, "incoming")
+        source.write.parquet(incoming)
+        source = spark.read.schema(source.schema).parquet(incoming)
+        touched = [_NO_VALUE if r[0] is None else str(r[0]) for r in source.select(F.expr(partition)).distinct().collect()]
+        rows = merge_rows(commits.read(spark, path, old, parts=touched, schema=source.schema), source, keys, newer)
+    else:
+        rows = source.withColumn("_op", F.lit("insert"))
+    parts, inserted, updated = _write(spark, path, rows, partition)
+    notes = old.notes | (notes or {})
+    commits.publish(spark, path, Commit(old.version + 1, old.rows + inserted, source.schema, old.parts | parts, notes))
+    return MergeCounts(inserted, updated, old.rows - updated)
 
 
 def insert_if_absent(

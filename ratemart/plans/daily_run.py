@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemart.operators.merge import MergeCounts, path_exists
+from ratemart.operators.merge import MergeCounts
 from ratemart.plans import incremental, landing, staging, warehouse
 from ratemart.schemas import DEFAULT_START_DATE, RAW_SCHEMA
 from ratemart.session import checkpoint_root
@@ -33,8 +33,7 @@ class RunReport:
 
 def next_start_date(spark: SparkSession, root: str, default: dt.date = DEFAULT_START_DATE) -> dt.date:
     """The latest staged date over all pairs, or ``default`` for an empty warehouse."""
-    path = warehouse.location(root, warehouse.STAGING)
-    if not path_exists(spark, path):
+    if warehouse.current(spark, root, warehouse.STAGING) is None:
         return default
     return incremental.date_watermark(warehouse.read_stored(spark, root, warehouse.STAGING), default).first()[0]
 

@@ -14,11 +14,12 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from ratemart.functions.json import payload_variant
+from ratemart.operators.commits import file_system
 from ratemart.schemas import DEFAULT_START_DATE, MIRROR_SCHEMA
 
 # NDJSON timestamps: ISO-8601 with six fraction digits and a numeric UTC offset.
@@ -96,12 +97,6 @@ def read_ndjson(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def atomic_append(spark: SparkSession, rows: DataFrame, table_path: str, name: str | None = None) -> str:
     """Append ``rows`` to the folder table at ``table_path`` all or nothing.
 
@@ -113,34 +108,36 @@ def atomic_append(spark: SparkSession, rows: DataFrame, table_path: str, name: s
     token = name or uuid.uuid4().hex
     hidden = f"{table_path.rstrip('/')}/_incoming-{uuid.uuid4().hex}"
     final = f"{table_path.rstrip('/')}/load-{token}"
-    fs, hidden_p = _fs(spark, hidden)
+    fs, hidden_p = file_system(spark, hidden)
     try:
         rows.write.mode("errorifexists").parquet(hidden)
     except Exception:
         if fs.exists(hidden_p):
             fs.delete(hidden_p, True)
         raise
-    _, final_p = _fs(spark, final)
+    _, final_p = file_system(spark, final)
     if not fs.rename(hidden_p, final_p):
         raise OSError(f"could not publish {hidden} as {final}")
     return final
 
 
-def load_ndjson(spark: SparkSession, export_path: str, mirror_path: str, name: str | None = None) -> DataFrame:
-    """Load an NDJSON export into the mirror as one atomic append (creating the mirror when
-    absent) and return the appended rows."""
-    final = atomic_append(spark, read_ndjson(spark, export_path), mirror_path, name)
-    return spark.read.schema(MIRROR_SCHEMA).parquet(final)
-
-
 @dataclass
 class SyncResult:
-    """Outcome of one sync: the rows appended (empty when nothing was new) and their count."""
+    """Outcome of one load or sync: the rows appended (empty when nothing was new) and their count."""
 
     appended: DataFrame
     synced: int
 
 
+def load_ndjson(spark: SparkSession, export_path: str, mirror_path: str, name: str | None = None) -> SyncResult:
+    """Load an NDJSON export into the mirror as one atomic append (creating the mirror when
+    absent); the rows are counted as they are written."""
+    seen = Observation()
+    rows = read_ndjson(spark, export_path).observe(seen, F.count("*").alias("n"))
+    final = atomic_append(spark, rows, mirror_path, name)
+    return SyncResult(spark.read.schema(MIRROR_SCHEMA).parquet(final), seen.get["n"])
+
+
 def sync_mirror(spark: SparkSession, landed: DataFrame, mirror_path: str, export_path: str) -> SyncResult:
     """Copy the landed batches past the mirror's id watermark into the mirror.
 
@@ -151,5 +148,4 @@ def sync_mirror(spark: SparkSession, landed: DataFrame, mirror_path: str, export
     new = delta(landed, watermark)
     if not export_ndjson(new, export_path):
         return SyncResult(spark.createDataFrame([], MIRROR_SCHEMA), 0)
-    appended = load_ndjson(spark, export_path, mirror_path, name=f"after-{watermark}-{uuid.uuid4().hex[:8]}")
-    return SyncResult(appended, appended.count())
+    return load_ndjson(spark, export_path, mirror_path, name=f"after-{watermark}-{uuid.uuid4().hex[:8]}")

@@ -3,19 +3,22 @@ into them.
 
 Layout below ``root``: ``raw/api_response`` (the landing log), ``staging/stg_exchange_rate``,
 ``mart/fact_exchange_rate``, ``mart/fx_daily`` (stored metrics) and the two dimensions.
-Keyed tables are partitioned by year, a function of their date key, so an upsert rewrites
-only the years it touches and a row never changes partition.
+Keyed tables are partitioned by month, which follows from their date key, so an upsert rewrites
+only the months it touches. They change by commits (``ratemart.operators.commits``): a load
+that is stopped leaves them as they were.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ratemart.operators import commits
 from ratemart.operators.checks import enforce, fact_violations
-from ratemart.operators.merge import MergeCounts, insert_if_absent, path_exists, upsert
+from ratemart.operators.commits import Commit, path_exists
+from ratemart.operators.merge import MergeCounts, insert_if_absent, upsert
 from ratemart.plans import marts
 from ratemart.plans.staging import run_timestamp
 from ratemart.schemas import FACT_KEY, FACT_SCHEMA, KEY, METRICS_COLUMNS, RAW_SCHEMA, STAGING_STAR_SCHEMA
@@ -26,31 +29,48 @@ FACT = "mart/fact_exchange_rate"
 METRICS = "mart/fx_daily"
 DIM_DATE = "mart/dim_date"
 DIM_CURRENCY = "mart/dim_currency"
-PARTITION = "year"
-SCHEMAS = {RAW: RAW_SCHEMA, STAGING: STAGING_STAR_SCHEMA, FACT: FACT_SCHEMA}
+EMPTY = {STAGING: STAGING_STAR_SCHEMA, FACT: FACT_SCHEMA}  # keyed tables that a new warehouse has
+
+# Partitions of the keyed tables, as SQL.
+MONTH = "year(source_date) * 100 + month(source_date)"
+FACT_MONTH = "date_key div 100"
 
 
 def location(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
+def current(spark: SparkSession, root: str, table: str) -> Commit | None:
+    """The commit of a keyed table; None before its first load."""
+    return commits.latest(spark, location(root, table))
+
+
 def read_stored(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A stored table without its partition column; it may be empty."""
-    reader = spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else spark.read
-    df = reader.parquet(location(root, table))
-    return df.drop(PARTITION) if PARTITION in df.columns else df
+    """A stored table; it may be empty."""
+    path = location(root, table)
+    if table == RAW:
+        return spark.read.schema(RAW_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
+    if table in (DIM_DATE, DIM_CURRENCY):
+        return spark.read.parquet(path)
+    commit = current(spark, root, table)
+    if commit is None:
+        raise FileNotFoundError(f"there is no table {table} in {root}")
+    return commits.read(spark, path, commit)
 
 
 def replace_table(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
-    """Replace the stored table at ``path`` in full and return what it now holds."""
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Replace the stored table at ``path`` in full, all at once, and return what it now holds."""
+    old, seen = commits.latest(spark, path), Observation()
+    parts = commits.write_data(spark, path, rows.observe(seen, F.count("*").alias("n")))
+    commit = Commit(old.version + 1 if old else 0, seen.get["n"], rows.schema, parts)
+    commits.publish(spark, path, commit)
+    return commits.read(spark, path, commit)
 
 
-def upsert_staging(spark: SparkSession, root: str, staged: DataFrame) -> MergeCounts:
-    """Merge staged rows (key, rate, loaded_at) into the staging table by key."""
-    rows = staged.select(*KEY, "rate", "loaded_at", F.year("source_date").alias(PARTITION))
-    return upsert(spark, location(root, STAGING), rows, KEY, PARTITION)
+def upsert_staging(spark: SparkSession, root: str, staged: DataFrame, notes: dict[str, object] | None = None) -> MergeCounts:
+    """Merge staged rows (key, rate, loaded_at) into the staging table by key, with ``notes``
+    about the load."""
+    return upsert(spark, location(root, STAGING), staged.select(*KEY, "rate", "loaded_at"), KEY, MONTH, notes=notes)
 
 
 def upsert_fact(
@@ -60,23 +80,24 @@ def upsert_fact(
     currency_codes: DataFrame,
     *,
     run_ts: dt.datetime | None = None,
+    notes: dict[str, object] | None = None,
 ) -> MergeCounts:
     """Project staged rows into fact rows, refuse the whole write if any row breaks a
-    not-null, key, foreign-key or length rule, then upsert by (date_key, base, target)."""
+    not-null, key, foreign-key or length rule, then upsert by (date_key, base, target).
+
+    ``staged`` is read twice, so it should be stored rows.
+    """
     rows = marts.fact_rows(staged, run_ts=run_ts)
     enforce(fact_violations(rows, currency_codes), "fact_exchange_rate")
-    keyed = rows.withColumn(PARTITION, (F.col("date_key") / 10000).cast("int"))
-    return upsert(spark, location(root, FACT), keyed, FACT_KEY, PARTITION)
+    return upsert(spark, location(root, FACT), rows, FACT_KEY, FACT_MONTH, notes=notes)
 
 
 def upsert_metrics(
     spark: SparkSession, root: str, metrics: DataFrame, *, run_ts: dt.datetime | None = None
 ) -> MergeCounts:
     """Upsert metric rows with a refresh stamp into the stored metrics table by key."""
-    rows = metrics.select(
-        *METRICS_COLUMNS, run_timestamp(run_ts).alias("refreshed_at"), F.year("source_date").alias(PARTITION)
-    )
-    return upsert(spark, location(root, METRICS), rows, KEY, PARTITION)
+    rows = metrics.select(*METRICS_COLUMNS, run_timestamp(run_ts).alias("refreshed_at"))
+    return upsert(spark, location(root, METRICS), rows, KEY, MONTH)
 
 
 def seed_dimensions(spark: SparkSession, root: str, listings: DataFrame) -> dict[str, int]:
@@ -98,24 +119,13 @@ def stored_metrics_view(spark: SparkSession, root: str, name: str = marts.METRIC
 def init_warehouse(spark: SparkSession, root: str, listings: DataFrame) -> DataFrame:
     """Create the raw, staging and mart layers, seed both dimensions and define the metrics
     view. Safe to repeat. Returns one row per table with its location and row count."""
-    empty = {
-        RAW: spark.createDataFrame([], RAW_SCHEMA),
-        STAGING: spark.createDataFrame([], STAGING_STAR_SCHEMA).withColumn(PARTITION, F.lit(None).cast("int")),
-        FACT: spark.createDataFrame([], FACT_SCHEMA).withColumn(PARTITION, F.lit(None).cast("int")),
-    }
-    for table, df in empty.items():
-        path = location(root, table)
-        if not path_exists(spark, path):
-            writer = df.write.mode("errorifexists")
-            if PARTITION in df.columns:
-                writer = writer.partitionBy(PARTITION)
-            writer.parquet(path)
+    if not path_exists(spark, location(root, RAW)):
+        spark.createDataFrame([], RAW_SCHEMA).write.parquet(location(root, RAW))
+    for table, schema in EMPTY.items():
+        if current(spark, root, table) is None:
+            commits.publish(spark, location(root, table), Commit(0, 0, schema))
     seed_dimensions(spark, root, listings)
-    schemas = {t: df.schema for t, df in empty.items()}
-    fact = spark.read.schema(schemas[FACT]).parquet(location(root, FACT)).drop(PARTITION)
-    marts.publish_metrics_view(fact, read_stored(spark, root, DIM_DATE))
-    counts = []
-    for t in [RAW, STAGING, FACT, DIM_DATE, DIM_CURRENCY]:
-        reader = spark.read.schema(schemas[t]) if t in schemas else spark.read
-        counts.append((t, location(root, t), reader.parquet(location(root, t)).count()))
+    stored_metrics_view(spark, root)
+    rows = {t: current(spark, root, t).rows for t in EMPTY} | {t: read_stored(spark, root, t).count() for t in (RAW, DIM_DATE, DIM_CURRENCY)}
+    counts = [(t, location(root, t), rows[t]) for t in (RAW, STAGING, FACT, DIM_DATE, DIM_CURRENCY)]
     return spark.createDataFrame(counts, "table_name string, location string, n_rows bigint")

@@ -21,7 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratemart.functions import json as J
 from ratemart.operators.latest import latest_per_key
-from ratemart.operators.merge import path_exists, upsert
+from ratemart.operators.commits import path_exists
+from ratemart.operators.merge import upsert
 from ratemart.plans import incremental, staging, warehouse
 from ratemart.schemas import KEY, RAW_SCHEMA
 
@@ -40,9 +41,7 @@ def read_landing_stream(spark: SparkSession, log_path: str, max_files_per_trigge
 def _versioned_staging(batches: DataFrame) -> DataFrame:
     recs = staging.typed_star_records(batches).withColumn("version", F.struct(*staging.LATEST_ORDER))
     latest = latest_per_key(recs, KEY, staging.LATEST_ORDER)
-    return latest.select(
-        *KEY, "rate", "version", F.localtimestamp().alias("loaded_at"), F.year("source_date").alias(warehouse.PARTITION)
-    )
+    return latest.select(*KEY, "rate", "version", F.localtimestamp().alias("loaded_at"))
 
 
 def staging_stream(
@@ -58,7 +57,7 @@ def staging_stream(
     target = warehouse.location(root, warehouse.STAGING)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        upsert(batch.sparkSession, target, _versioned_staging(batch), KEY, warehouse.PARTITION, newer="version")
+        upsert(batch.sparkSession, target, _versioned_staging(batch), KEY, warehouse.MONTH, newer="version")
 
     return (
         read_landing_stream(spark, log_path, max_files_per_trigger)
