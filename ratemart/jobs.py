@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from ratemart.operators import checks
 from ratemart.operators.records import records
-from ratemart.plans import audits, incremental, marts, quality, reports, staging, warehouse
+from ratemart.plans import audits, incremental, marts, quality, replay, reports, staging, warehouse
 from ratemart.plans import mirror as mirror_plans
 from ratemart.schemas import (
     ACCEPTED_BASES,
     ACCEPTED_TARGETS,
+    FACT_KEY,
     FACT_SCHEMA,
     FIXED_AS_OF,
     FIXED_RUN_TS,
@@ -356,6 +357,15 @@ def fact_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return warehouse.read_stored(spark, root, warehouse.FACT).select(*FACT_SCHEMA.fieldNames())
 
 
+def daily_replay(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the landing log fetch day by fetch day into staging and fact; the fact after the
+    last day."""
+    configure(spark)
+    root = _fresh_root(spark, "daily-replay")
+    replay.replay(spark, root, landing_log(spark, tables), listings(spark, tables).select("currency_code"), run_ts=FIXED_RUN_TS)
+    return replay.as_of(spark, root, replay.FACT).select(*FACT_KEY, "rate")
+
+
 def metrics_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Recompute every metric from staging and upsert it into the stored metrics table."""
     configure(spark)

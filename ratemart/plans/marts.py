@@ -10,6 +10,7 @@ adaptive execution switches to a shuffle join beyond that.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,9 +67,11 @@ def dim_currency_from_listings(listings: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(staging: DataFrame, *, run_ts: dt.datetime | None = None) -> DataFrame:
-    """Project staging into fact rows: ``date_key``, codes, ``rate``, ``refreshed_at``."""
+def fact_rows(staging: DataFrame, *, run_ts: dt.datetime | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Project staging into fact rows: ``date_key``, codes, ``rate``, ``refreshed_at``, after the
+    columns to ``keep``."""
     return staging.select(
+        *keep,
         date_key(F.col("source_date")).alias("date_key"),
         "base_currency",
         "target_currency",
