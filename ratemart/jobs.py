@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ratemart.operators import checks
 from ratemart.operators.records import records
-from ratemart.plans import audits, incremental, marts, quality, replay, reports, staging, warehouse
+from ratemart.plans import audits, comparisons, history, incremental, marts, quality, replay, reports, staging, warehouse
 from ratemart.plans import mirror as mirror_plans
 from ratemart.schemas import (
     ACCEPTED_BASES,
@@ -196,6 +196,33 @@ def approx_distinct_keys_per_source(spark: SparkSession, tables: str) -> DataFra
     return audits.approx_distinct_keys_per_source(_star_records(spark, tables))
 
 
+def rate_versions(spark: SparkSession, tables: str) -> DataFrame:
+    """Every value a staged rate has had and when it was current."""
+    configure(spark)
+    return history.rate_versions(_star_records(spark, tables))
+
+
+def _stored(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """``rows`` written once, for jobs that read them several times."""
+    return warehouse.replace_table(spark, scratch_dir(spark, name), rows)
+
+
+def cross_rate_check(spark: SparkSession, tables: str) -> DataFrame:
+    """Rates between two currencies beside what their dollar rates imply."""
+    configure(spark)
+    return comparisons.cross_rates(_stored(spark, "staged", _staged(spark, tables)))
+
+
+def currency_correlation(spark: SparkSession, tables: str) -> DataFrame:
+    """How closely each pair's daily changes follow the reference currencies."""
+    return comparisons.correlations(_stored(spark, "metrics", fx_metrics_star(spark, tables)))
+
+
+def trend_periods(spark: SparkSession, tables: str) -> DataFrame:
+    """Each pair's rising and falling trends."""
+    return comparisons.trend_periods(fx_metrics_star(spark, tables))
+
+
 # ---------------------------------------------------------------------------------------
 # Audits of raw batches.
 

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("rate_batches", "mirror_batches", "currencies")
+TABLES = ("rate_batches", "mirror_batches", "currencies", "orders")
 
 
 def duckdb_rows(tables_dir: str, sql: str):

@@ -61,7 +61,7 @@ def turns(spark):
         (4, 0, "user", "word " * 200_000 + "."), (4, 1, "assistant", "Fine. \n"),
         (None, 0, "user", "No id."),
         (6, None, "system", "Alone."),
-    ]
+    ]
     return spark.createDataFrame([(*r, "x", "y", "z") for r in rows], SCHEMA)
 
 
@@ -89,5 +89,5 @@ def test_repaired_turns_and_empty_tables(spark, turns):
     assert rows == [
         (None, 0, "user", "No id."), (None, 1, "assistant", ""),
         (1, 0, "system", "Be kind."), (1, 1, "user", "Hello?"), (1, 2, "assistant", "Hi!"),
-    ]
+    ]
     assert repair.digests(turns.limit(0), turns.limit(0)).count() == 0 and repair.repaired(turns.limit(0)).count() == 0

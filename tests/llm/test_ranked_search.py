@@ -76,7 +76,7 @@ def test_pairs_that_seldom_meet_have_lower_bounds():
         "n_terms": pa.array([10, 10, 1000, 10]),
         "terms": pa.array([[0], [1], [0, 1], [0]], pa.list_(pa.int32())),
         "tf": pa.array([[9], [9], [1, 1], [1]], pa.list_(pa.int32())),
-    })
+    })
     segment = search.Segment(postings, search.Scoring(np.array([500, 400]), 4, 1030), np.array([[0, 1]]), 1)
     assert 0 < segment.joint[0] == segment.reached[0] < segment.highest.max()
     ids, score = segment.best([(0, 1)], np.array([0]), 2, 1)

@@ -3,6 +3,7 @@
 import pytest
 
 from ratemart import jobs
+from ratemart.plans import comparisons_sql
 from ratemart.plans import expected_sql as sql
 from tests.compare import diff
 
@@ -37,6 +38,10 @@ CASES = {
     "check_expression": sql.CHECK_EXPRESSION,
     "check_unique_key": sql.CHECK_UNIQUE_KEY,
     "check_foreign_keys": sql.CHECK_FOREIGN_KEYS,
+    "rate_versions": comparisons_sql.RATE_VERSIONS,
+    "cross_rate_check": comparisons_sql.CROSS_RATE_CHECK,
+    "currency_correlation": comparisons_sql.CURRENCY_CORRELATION,
+    "trend_periods": comparisons_sql.TREND_PERIODS,
 }
 
 
