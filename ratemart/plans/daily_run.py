@@ -1,9 +1,10 @@
 """One daily run of the warehouse: date watermark, fetch, land, stage, fact, sync.
 
-Steps run in order and the first failure stops the rest (the exception propagates). The
-transforms and the sync still run when the fetch lands nothing, so a rerun after a failure
-repairs what the failed run left undone. Staging replays the whole landing log, as the
-recovery path is replay.
+Steps run in order and the first failure stops the rest (the exception propagates). Each step
+takes up where its own table stands: staging after the last batch it has, the fact with the
+months of staging that changed, the mirror after its highest id. So a run costs what is new,
+and a rerun after a failure makes up for what the failed run left undone, whether or not the
+fetch lands anything. To start over, replay the landing log into a new warehouse.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemart.operators.merge import MergeCounts
-from ratemart.plans import incremental, landing, staging, warehouse
-from ratemart.schemas import DEFAULT_START_DATE, RAW_SCHEMA
+from ratemart.plans import incremental, landing, refresh, warehouse
+from ratemart.schemas import DEFAULT_START_DATE
 from ratemart.session import checkpoint_root
 from ratemart.sources.feed import register
 
@@ -70,12 +71,8 @@ def run_daily(
     raw_path = warehouse.location(root, warehouse.RAW)
     fetched = responses(first).withColumn("arrival", F.monotonically_increasing_id()).checkpoint()
     landed = landing.land(spark, fetched, raw_path, ["fetched_at", "arrival"]).count()
-    raw = spark.read.schema(RAW_SCHEMA).option("recursiveFileLookup", "true").parquet(raw_path)
-    staged = staging.staging_star(raw, run_ts=run_ts)
-    staging_counts = warehouse.upsert_staging(spark, root, staged)
-    fact_counts = warehouse.upsert_fact(
-        spark, root, warehouse.read_stored(spark, root, warehouse.STAGING).select(*staged.columns),
-        listings.select("currency_code"), run_ts=run_ts,
-    )
+    raw = warehouse.read_stored(spark, root, warehouse.RAW)
+    staging_counts = refresh.stage_incremental(spark, root, raw, run_ts=run_ts)
+    fact_counts = warehouse.load_fact(spark, root, listings.select("currency_code"), run_ts=run_ts)
     synced = incremental.sync_mirror(spark, raw, mirror_path, export_path).synced
     return RunReport(first, landed, staging_counts, fact_counts, synced)

@@ -35,6 +35,8 @@ EMPTY = {STAGING: STAGING_STAR_SCHEMA, FACT: FACT_SCHEMA}  # keyed tables that a
 MONTH = "year(source_date) * 100 + month(source_date)"
 FACT_MONTH = "date_key div 100"
 
+LOADED = "loaded"  # note of the fact: the data folders of staging it has, by month
+
 
 def location(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
@@ -92,6 +94,23 @@ def upsert_fact(
     return upsert(spark, location(root, FACT), rows, FACT_KEY, FACT_MONTH, notes=notes)
 
 
+def load_fact(
+    spark: SparkSession, root: str, currency_codes: DataFrame, *, run_ts: dt.datetime | None = None
+) -> MergeCounts:
+    """Bring the fact up to date with the staging table.
+
+    The fact notes which data folders of staging it was loaded from, so only months that
+    changed since are read. A run that stopped between both tables is made up for by the next.
+    """
+    staged, fact = current(spark, root, STAGING), current(spark, root, FACT)
+    seen = fact.note(LOADED, {}) if fact else {}
+    changed = [month for month, folder in staged.parts.items() if seen.get(month) != folder]
+    if not changed:
+        return MergeCounts(0, 0, fact.rows if fact else 0)
+    rows = commits.read(spark, location(root, STAGING), staged, parts=changed)
+    return upsert_fact(spark, root, rows, currency_codes, run_ts=run_ts, notes={LOADED: staged.parts})
+
+
 def upsert_metrics(
     spark: SparkSession, root: str, metrics: DataFrame, *, run_ts: dt.datetime | None = None
 ) -> MergeCounts:
