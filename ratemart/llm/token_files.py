@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ END = 0  # id appended to every document
 SHARD_BYTES = 2 << 20
 ROUNDS, RULES_PER_ROUND, LEAST_COUNT = 4, 1500, 12
 CACHED_PIECES = 400_000
+PIECES_AT_ONCE = 8192  # given to the tokenizer together
 
 # Text of these bytes is split into pieces here; anything else goes to the tokenizer whole.
 # Letters are a-z, A-Z and the two-byte characters from U+00C0 to U+027F but for two signs.
@@ -55,7 +56,12 @@ class Encoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.kept: dict[int, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """The pieces kept: their sorted hashes, and where in ``ids`` the ids of each one are."""
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.first, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with END after it, and the n+1 places they begin at."""
@@ -69,12 +75,9 @@ class Encoder:
         plain = ~np.isin(doc, whole)
         starts, ends, doc = starts[plain], ends[plain], doc[plain]
         _, where, which = np.unique(h := span_hashes(data, starts, ends, _SAME), return_index=True, return_inverse=True)
-        own = self._ids(h[where].tolist(), starts[where].tolist(), ends[where].tolist(), raw)
-        size = np.fromiter(map(len, own), np.int64, len(own))
-        flat = np.concatenate(own) if own else np.zeros(0, np.uint32)
-        first = np.cumsum(size) - size
+        first, size = self._find(h[where], starts[where], ends[where], raw)
         n = size[which]
-        ids = flat[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first[which], n)]
+        ids = self.ids[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - first[which], n)]
         counts = np.bincount(doc, n, len(at) - 1).astype(np.int64)
         before = np.concatenate([[0], np.cumsum(counts)])
         texts = [raw[at[i] : at[i + 1]].decode("utf-8", "replace") for i in whole.tolist()]
@@ -103,14 +106,28 @@ class Encoder:
         starts = np.flatnonzero(start)
         return starts, np.append(starts[1:], len(kind))
 
-    def _ids(self, hashes: list[int], starts: list[int], ends: list[int], raw: bytes) -> list[np.ndarray]:
-        if len(self.kept) > CACHED_PIECES:
-            self.kept.clear()
-        new = [i for i, h in enumerate(hashes) if h not in self.kept]
-        texts = [raw[starts[i] : ends[i]].decode() for i in new]
-        for i, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            self.kept[hashes[i]] = np.array(found.ids, np.uint32)
-        return [self.kept[h] for h in hashes]
+    def _find(self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of the pieces with these sorted hashes are, after tokenizing new ones."""
+        if len(self.hashes) > CACHED_PIECES:
+            self._forget()
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.ones(len(hashes), bool)
+        if len(self.hashes):
+            new = self.hashes[np.minimum(at, len(self.hashes) - 1)] != hashes
+        spans = list(zip(starts[new].tolist(), ends[new].tolist(), strict=True))
+        sizes, ids = [np.zeros(0, np.int64)], [self.ids]
+        for i in range(0, len(spans), PIECES_AT_ONCE):
+            texts = [raw[a:b].decode() for a, b in spans[i : i + PIECES_AT_ONCE]]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
+        size = np.concatenate(sizes)
+        first = len(self.ids) + np.cumsum(size) - size
+        self.ids = np.concatenate(ids)
+        self.hashes = np.insert(self.hashes, at[new], hashes[new])
+        self.first, self.size = np.insert(self.first, at[new], first), np.insert(self.size, at[new], size)
+        at = np.searchsorted(self.hashes, hashes)
+        return self.first[at], self.size[at]
 
 
 def _short(pairs: np.ndarray) -> np.ndarray:
