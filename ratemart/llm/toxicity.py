@@ -200,14 +200,11 @@ def _calibrate(logit: np.ndarray, label: np.ndarray) -> tuple[float, float]:
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Train on at most TRAINING_TEXTS rows of ``docs`` that ``labels`` (doc_id, toxic) marks 0 or 1."""
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = (
-        docs.select("doc_id", "text")
-        .where(F.octet_length("text").between(1, TRAINING_BYTES))
-        .join(known, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-        .limit(TRAINING_TEXTS)
-        .toArrow()
-    )
+    usable = docs.where(F.octet_length("text").between(1, TRAINING_BYTES))
+    # Texts are not shuffled: the ids are chosen first, and there are few of them.
+    ids = known.join(usable.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS)
+    rows = usable.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+    chosen = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(TRAINING_TEXTS).toArrow()
     return train(chosen.column("text").combine_chunks(), chosen.column("toxic").to_numpy().astype(np.int64))
 
 
