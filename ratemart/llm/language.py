@@ -20,8 +20,8 @@ from ratemart.llm.textblocks import blocks, mix, text_buffer
 
 UNDETERMINED = "und"
 TEXTS_PER_LANGUAGE = 400  # labelled texts to learn from, chosen by a hash of their id
-MOST_LANGUAGES = 100  # the most frequent ones are learned
-CODE_BITS = 24
+TRAINING_TEXTS = 40_000  # of all languages together; with many of them, fewer of each
+CODE_BITS = 24  # at least; each doubling of the languages takes four bits
 FEATURE_BITS = 12
 AMBIGUOUS = 0.6  # a score below this marks a text as ambiguous
 
@@ -61,12 +61,13 @@ def features(column: pa.Array) -> np.ndarray:
 def codewords(languages: int) -> np.ndarray:
     """One codeword of -1 and 1 per language, from many draws the set with the largest least distance."""
     rng, best, most = np.random.default_rng(3), None, -1
+    bits = max(CODE_BITS, 4 * languages.bit_length())
     for _ in range(200):
-        codes = rng.choice([-1, 1], (languages, CODE_BITS))
+        codes = rng.choice([-1, 1], (languages, bits))
         if languages > 1:
             fixed = np.flatnonzero(np.abs(codes.sum(0)) == languages)
             codes[rng.integers(languages, size=len(fixed)), fixed] *= -1  # each bit must tell some apart
-        least = ((CODE_BITS - codes @ codes.T) // 2 + np.eye(languages, dtype=int) * CODE_BITS).min()
+        least = ((bits - codes @ codes.T) // 2 + np.eye(languages, dtype=int) * bits).min()
         if least > most:
             best, most = codes, least
     return best
@@ -76,7 +77,7 @@ def train(found: np.ndarray, language: list[str]) -> Model:
     """Fit one logistic classifier per bit of the codewords."""
     languages = sorted(set(language))
     codes = codewords(len(languages)) if languages else np.zeros((0, CODE_BITS))
-    weights, bias = np.zeros((found.shape[1], CODE_BITS), np.float32), np.zeros(CODE_BITS, np.float32)
+    weights, bias = np.zeros((found.shape[1], codes.shape[1]), np.float32), np.zeros(codes.shape[1], np.float32)
     if len(languages) > 1:
         which = np.array([languages.index(x) for x in language])
         target = codes[which].astype(np.float32)
@@ -105,21 +106,18 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit(docs: DataFrame) -> Model:
-    """Train on at most TEXTS_PER_LANGUAGE texts of each language in ``docs`` (doc_id, text, lang).
+    """Train on about TEXTS_PER_LANGUAGE texts of each language in ``docs`` (doc_id, text, lang).
 
-    Rows without a language, a text or a doc_id are not learned from.
+    All languages are learned; with more than TRAINING_TEXTS allow, each from fewer texts. Rows
+    without a language, a text or a doc_id are not learned from.
     """
     known = docs.where("lang is not null and doc_id is not null and length(text) > 0")
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    counts = known.groupBy("lang").count()
+    each = min(TEXTS_PER_LANGUAGE, TRAINING_TEXTS // max(counts.count(), 1))
     # Of each language about as many rows fall below its own limit on the hash of the id.
     draw = F.pmod(F.xxhash64(F.col("doc_id")), F.lit(1 << 40)) / float(1 << 40)
-    chosen = None
-    for row in counts:
-        some = (F.col("lang") == row["lang"]) & (draw < TEXTS_PER_LANGUAGE / row["count"])
-        chosen = some if chosen is None else chosen | some
-    if chosen is None:
-        return train(np.zeros((0, 1 << FEATURE_BITS), np.float32), [])
-    table = known.where(chosen).select("text", "lang").mapInArrow(_vectors, "lang string, vector binary").toArrow()
+    rows = known.join(counts, "lang").where(draw < F.greatest(F.lit(each), F.lit(1)) / F.col("count"))
+    table = rows.select("text", "lang").mapInArrow(_vectors, "lang string, vector binary").toArrow()
     found = np.frombuffer(b"".join(table.column("vector").to_pylist()), np.float16).reshape(table.num_rows, -1)
     return train(found.astype(np.float32), table.column("lang").to_pylist())
 

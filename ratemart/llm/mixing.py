@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import math
+import warnings
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,8 @@ from ratemart.llm.line_rules import let, words
 TRAINING_TEXTS = 2000  # labelled documents to learn from, chosen by a hash of their id
 FEATURES = 4096
 EVIDENCE = 20  # words whose evidence a membership rests on, so that long texts stay soft
-STEPS, TOLERANCE = 60, 0.002
+TOLERANCE = 0.002  # of all words, by which a domain may miss its target
+PATIENCE = 10  # steps after which the largest miss must have shrunk by a tenth
 
 
 def _features(text: Column) -> Column:
@@ -84,13 +86,16 @@ def rates(members: DataFrame, targets: list[float]) -> tuple[Column, list[float]
     # With every domain scaled by its own size, no eigenvalue exceeds the largest row sum.
     pace = 1 / max(sum(gram[i * len(targets) + j] / math.sqrt(scale[i] * scale[j]) for j in domains) for i in domains) if sum(gram) else 0
     steps: list[list[float]] = []
+    misses: list[float] = []
     while True:
         moves = F.from_json(F.lit(json.dumps(steps)), "array<array<double>>")
         rate = F.aggregate(moves, F.lit(1.0), lambda r, v: F.greatest(F.lit(0.0), r - _dot(p, v)))
         sums = [F.sum(size * rate_p) for rate_p in (F.col("rate") * F.get(p, F.lit(i)) for i in domains)]
         now = [x or 0.0 for x in members.withColumn("rate", rate).agg(*sums).first()]
         error = [a - b for a, b in zip(now, targets, strict=True)]
-        if len(steps) == STEPS or max(map(abs, error)) <= TOLERANCE * sum(targets):
+        misses.append(max(map(abs, error)))
+        stuck = len(misses) > PATIENCE and misses[-1] > 0.9 * misses[-1 - PATIENCE]
+        if misses[-1] <= TOLERANCE * sum(targets) or stuck:
             return rate, now
         steps.append([pace * e / s for e, s in zip(error, scale, strict=True)])
 
@@ -99,19 +104,27 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> Data
     """Per row of ``docs`` (doc_id, text): n_words, membership, rate and copies.
 
     ``weights`` are the wanted shares of the domains; those that no labelled document has are
-    left out, and a domain without weight gets none. The mix has as many words as ``docs``.
+    left out. A domain without a stated weight keeps the words it has, and the others share the
+    rest; only a weight of 0 removes one. The mix has as many words as ``docs``. Targets that the
+    documents' memberships do not allow are missed, with a warning that names the words reached.
     copies is the rate rounded up or down by a hash of the doc_id, so that on average it is
     the rate. Without labelled documents, and for texts without words, it is 1.
     """
     model = log_likelihoods(docs, labelled)
-    known = {d: weights.get(d, 0.0) for d in model}
-    if not sum(known.values()):
+    if not model:
         plain = F.size(words(F.coalesce(F.col("text").cast("string"), F.lit("")))).cast("long")
         none = F.array().cast("array<double>")
         return docs.select("doc_id", plain.alias("n_words"), none.alias("membership"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
     members = memberships(docs, model).checkpoint()
-    total = members.agg(F.sum("n_words")).first()[0] or 0
-    rate, _ = rates(members, [total * w / sum(known.values()) for w in known.values()])
+    own = [F.sum(F.col("n_words") * F.get("membership", F.lit(i))) for i in range(len(model))]
+    present = dict(zip(model, (x or 0.0 for x in members.agg(*own).first()), strict=True))
+    stated = {d: weights[d] for d in model if d in weights}
+    free = sum(present[d] for d in stated) / (sum(stated.values()) or 1.0)
+    targets = [stated[d] * free if d in stated else present[d] for d in model]
+    rate, reached = rates(members, targets)
+    if any(abs(a - b) > TOLERANCE * sum(targets) for a, b in zip(reached, targets, strict=True)):
+        missed = ", ".join(f"{d}: {a:.0f} of {b:.0f}" for d, a, b in zip(model, reached, targets, strict=True))
+        warnings.warn(f"the mix misses its targets; words reached: {missed}", stacklevel=2)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
     return members.withColumn("rate", F.when(F.col("n_words") > 0, rate).otherwise(1.0)).withColumn(
         "copies", (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")).cast("int")

@@ -59,6 +59,9 @@ def surrogate(key: str, entity: Column, attempt: Column) -> Column:
     """The replacement of an entity at its n-th attempt."""
     fixed = F.when(entity.contains("@"), F.length(F.substring_index(entity, ".", -1)) + 1).otherwise(0)
     signs = F.split(F.substring(entity, F.lit(1), F.length(entity) - fixed), "")
+    # A short format has few surrogates: once they run out, its last letter or digit is repeated.
+    more = F.array_repeat(F.element_at(F.filter(signs, lambda c: c.rlike("[0-9A-Za-z]")), -1), F.floor(attempt / 8).cast("int"))
+    signs = F.concat(signs, more)
 
     def other(sign: Column, i: Column) -> Column:
         letter = F.substring(F.lit("abcdefghijklmnopqrstuvwxyz"), _draw(key, entity, attempt, i, 26) + 1, F.lit(1))

@@ -248,3 +248,24 @@ def test_language(spark):
     found = {r.doc_id: r for r in language.languages(frame(spark, [*rows[60:], (-1, None), (-2, "12 — 3"), (-3, "")]), model).collect()}
     assert all(found[i].lang_pred == names[i] and 0 <= found[i].score <= 1 for i in range(60, 90))
     assert {found[i].lang_pred for i in (-1, -2, -3)} == {"und"}
+
+
+def test_short_formats_get_longer_surrogates(spark):
+    """All addresses with two free letters: too few surrogates have their format."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    entities = spark.createDataFrame([(f"{a}@{b}.com",) for a in letters for b in letters], "entity string")
+    table = surrogates.surrogate_table(entities, "secret").collect()
+    assert len({r.surrogate for r in table}) == 676 and not {r.surrogate for r in table} & {r.entity for r in table}
+    assert all(re.fullmatch("[a-z]@[a-z]+[.]com", r.surrogate) for r in table)
+
+
+def test_every_language_is_learned(spark):
+    """More languages than one code length tells apart well; each has its own syllables."""
+    draw = random.Random(6)
+    sounds = {f"l{k:03}": ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=4)) for _ in range(6)] for k in range(120)}
+    names = [name for name in sounds for _ in range(8)]
+    rows = [(i, " ".join(draw.choices(sounds[n], k=40))) for i, n in enumerate(names)]
+    model = language.fit(frame(spark, rows, names))
+    assert len(model.languages) == 120 and model.codes.shape[1] == 28
+    found = language.languages(frame(spark, rows), model).collect()
+    assert sum(r.lang_pred == names[r.doc_id] for r in found) > 0.95 * len(rows)

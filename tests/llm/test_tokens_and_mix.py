@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from ratemart.llm import mixing, token_files
@@ -48,3 +49,19 @@ def test_mix_meets_targets(spark):
     assert out.columns == docs.columns and out.where("doc_id is null").count() == 1
     assert mixing.mix(docs.limit(0), labelled, {"a": 1.0}).count() == 0
     assert {r.copies for r in mixing.mix(docs, labelled.limit(0), {"a": 1.0}).collect()} == {1}
+
+
+def test_a_domain_without_weight_keeps_its_words(spark):
+    words = {"a": "ka lo mi nu", "b": "sch ung ein der", "c": "eau que oi les"}
+    rows = [(i, " ".join([words["abc"[i % 3]]] * 9), "abc"[i % 3]) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    found = mixing.mix(docs, docs.select("doc_id", "domain"), {"a": 3.0, "b": 1.0}).join(docs, "doc_id").toPandas()
+    mean = found.groupby("domain").rate.mean()
+    assert np.allclose([mean.a, mean.b, mean.c], [1.5, 0.5, 1.0], atol=0.05)
+
+
+def test_a_missed_target_is_reported(spark):
+    """All texts are of both domains alike, so neither can have more than the other."""
+    docs = spark.createDataFrame([(i, "same words here " * 9, "ab"[i % 2]) for i in range(40)], "doc_id long, text string, domain string")
+    with pytest.warns(UserWarning, match="misses its targets"):
+        mixing.mix(docs, docs.select("doc_id", "domain"), {"a": 0.9, "b": 0.1})
