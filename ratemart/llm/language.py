@@ -113,9 +113,12 @@ def fit(docs: DataFrame) -> Model:
     """
     known = docs.where("lang is not null and doc_id is not null and length(text) > 0")
     counts = known.groupBy("lang").count()
-    each = min(TEXTS_PER_LANGUAGE, TRAINING_TEXTS // max(counts.count(), 1))
+    languages = counts.count()
+    each = min(TEXTS_PER_LANGUAGE, TRAINING_TEXTS // max(languages, 1))
     # Of each language about as many rows fall below its own limit on the hash of the id.
     draw = F.pmod(F.xxhash64(F.col("doc_id")), F.lit(1 << 40)) / float(1 << 40)
+    # One small row per language; without the broadcast all texts would be shuffled by language.
+    counts = F.broadcast(counts) if languages <= TRAINING_TEXTS else counts
     rows = known.join(counts, "lang").where(draw < F.greatest(F.lit(each), F.lit(1)) / F.col("count"))
     table = rows.select("text", "lang").mapInArrow(_vectors, "lang string, vector binary").toArrow()
     found = np.frombuffer(b"".join(table.column("vector").to_pylist()), np.float16).reshape(table.num_rows, -1)

@@ -27,6 +27,7 @@ from ratemart.llm.textblocks import blocks, byte_table, span_hashes, text_buffer
 
 END = 0  # id appended to every document
 SHARD_BYTES = 2 << 20
+ENCODED_BYTES = 1 << 19  # text of a shard tokenized at a time
 ROUNDS, RULES_PER_ROUND, LEAST_COUNT = 4, 1500, 12
 CACHED_PIECES = 400_000
 PIECES_AT_ONCE = 8192  # given to the tokenizer together
@@ -130,6 +131,14 @@ class Encoder:
         return self.first[at], self.size[at]
 
 
+def _joined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of several parts one after the other, and the n+1 places at which their texts begin."""
+    before = accumulate((len(ids) for ids, _ in parts), initial=0)
+    places = [at[:-1] + n for (_, at), n in zip(parts, before, strict=False)]
+    ids = np.concatenate([ids for ids, _ in parts])
+    return ids, np.append(np.concatenate(places), len(ids))
+
+
 def _short(pairs: np.ndarray) -> np.ndarray:
     return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(np.int64)
 
@@ -208,7 +217,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str) -> None:
         encoder, before, part = Encoder(definition.value), 0, TaskContext.get().partitionId()
         base = encoder.tokenizer.get_vocab_size(with_added_tokens=True)
         for block in blocks(batches, most=SHARD_BYTES):
-            ids, at = encoder.encode(block.column("text"))
+            ids, at = _joined([encoder.encode(part.column("text")) for part in blocks([block], most=ENCODED_BYTES)])
             symbols, symbol_at, rules = compress(ids, at, base)
             binary = [at.astype("<i8"), symbol_at.astype("<i8"), symbols, rules, rule_lengths(rules, base)]
             row = [part, before, len(ids), base, block.column("doc_id").to_pylist(), *(x.tobytes() for x in binary)]
