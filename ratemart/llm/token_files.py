@@ -11,9 +11,11 @@ little-endian.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate, chain
 
 import numpy as np
@@ -131,6 +133,16 @@ class Encoder:
         return self.first[at], self.size[at]
 
 
+@lru_cache(1)
+def _encoder(definition: str) -> Encoder:
+    """The encoder of this Python process, with the pieces it knows from earlier tasks.
+
+    Spark keeps all cores busy with tasks, so the tokenizer needs no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Encoder(definition)
+
+
 def _joined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of several parts one after the other, and the n+1 places at which their texts begin."""
     before = accumulate((len(ids) for ids, _ in parts), initial=0)
@@ -214,7 +226,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str) -> None:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before, part = Encoder(definition.value), 0, TaskContext.get().partitionId()
+        encoder, before, part = _encoder(definition.value), 0, TaskContext.get().partitionId()
         base = encoder.tokenizer.get_vocab_size(with_added_tokens=True)
         for block in blocks(batches, most=SHARD_BYTES):
             ids, at = _joined([encoder.encode(part.column("text")) for part in blocks([block], most=ENCODED_BYTES)])
