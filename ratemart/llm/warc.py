@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratemart.session import scratch_dir
+
 MAGIC = "WARC/1.1\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -24,8 +26,19 @@ PAGES_PER_FILE = 100_000
 
 def base32_sha1(data: Column) -> Column:
     """The SHA-1 of a value in upper-case base32."""
-    digits = F.concat(*[F.lpad(F.conv(F.substring(F.sha1(data), 5 * i + 1, 5), 16, 32), 4, "0") for i in range(8)])
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+    def spelled(sha1: Column) -> Column:
+        digits = F.concat(*[F.lpad(F.conv(F.substring(sha1, 5 * i + 1, 5), 16, 32), 4, "0") for i in range(8)])
+        return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+    return F.transform(F.array(F.sha1(data)), spelled)[0]  # hashes the value once, not once per digit
+
+
+def _saved(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to scratch and read back, so that joins are planned by their real size."""
+    path = scratch_dir(rows.sparkSession, name)
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> None:
@@ -36,19 +49,23 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
     Rows without page_id are always responses; rows that repeat one are records of their own.
     White space in a url is percent-encoded; a NULL url leaves the record without target.
     Other columns are ignored.
+
+    Equal payloads are found by digest alone. The pages themselves are shuffled only where the
+    list of revisits is too large to broadcast.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload")).withColumns(
         {"digest": base32_sha1(F.col("payload")), "size": F.octet_length("payload")}
     )
     large = rows.where((F.col("size") >= least_bytes) & F.col("page_id").isNotNull()).select("page_id", "digest", "size")
+    large = _saved(large, "warc-digests")
     kept = large.groupBy("digest", "size").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least"))
     revisits = (
         large.join(kept.where("refers_to != least").drop("least"), ["digest", "size"])
         .where("page_id != refers_to")
         .distinct()
     )
-    rows = rows.join(revisits, ["page_id", "digest", "size"], "left")
+    rows = rows.join(_saved(revisits, "warc-revisits"), ["page_id", "digest", "size"], "left")
     again = F.col("refers_to").isNotNull()
     block = F.concat(F.lit(HTTP), F.when(again, "").otherwise(F.col("payload")))
     url = F.regexp_replace("url", r"[\x00-\x20\x7f]", "%20")
@@ -84,31 +101,38 @@ def _places(batches):
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    """(file, start, piece): what follows each opening line, and where in the file that line begins."""
+    """What follows each opening line, with its place in its part of the file, its size, and
+    ``reach``: how far behind its own opening line its header puts the next record."""
     read = spark.read.option("lineSep", MAGIC).text(path)
     rows = read.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("part"),
         F.col("value").cast("binary").alias("piece"),
     ).mapInArrow(_places, "file string, part long, piece binary, place long")
-    ends = rows.groupBy("file", "part").agg(F.max(F.col("place") + F.length("piece") + len(MAGIC)).alias("size"))
-    later = ends.alias("a").join(ends.alias("b"), (F.col("a.file") == F.col("b.file")) & (F.col("b.part") < F.col("a.part")), "left")
-    before = later.groupBy("a.file", "a.part").agg(F.coalesce(F.sum("b.size"), F.lit(0)).alias("before"))
-    start = F.col("before") + F.col("place") - len(MAGIC)
-    return rows.join(before, ["file", "part"]).select("file", start.alias("start"), "piece").where("start >= 0")
+    head = F.substring_index(F.col("piece").cast("string"), "\r\n\r\n", 1)
+    length = F.regexp_extract(head, r"(?im)^Content-Length:\s*(\d+)\s*$", 1).try_cast("long")
+    reach = F.coalesce(len(MAGIC) + F.octet_length(head) + 4 + length + 4, F.lit(-1))
+    return rows.withColumns({"size": F.length("piece").cast("long"), "reach": reach})
 
 
 def _chain(table: pa.Table) -> pa.Table:
-    """The record each candidate of one file belongs to: itself if the chain from 0 reaches it."""
-    table = table.sort_by("start")
-    start, following = (table.column(c).to_numpy() for c in ("start", "following"))
-    size = int(table.column("end").to_numpy().max())
+    """Where the parts of one file begin, and which record each piece of a split record belongs to.
+
+    A candidate is a record if the chain from the start of the file reaches it. Records of a
+    single piece are left out, unless they open a part.
+    """
+    table = table.sort_by([("part", "ascending"), ("place", "ascending")])
+    size, reach = (table.column(c).to_numpy() for c in ("size", "reach"))
+    end = np.cumsum(size + len(MAGIC)) - len(MAGIC)
+    # The first piece is what precedes the first opening line: nothing, in an archive.
+    start = (end - size - len(MAGIC))[1:]
+    following = start + reach[1:]
     count = len(start)
     link = np.searchsorted(start, following)
     link[(link < count) & (start[np.minimum(link, count - 1)] != following)] = count  # no record begins there
     link = np.append(link, count)
     reached = np.zeros(count + 1, bool)
-    reached[0] = start[0] == 0
+    reached[0] = count > 0 and start[0] == 0
     last_link = link.copy()
     while True:  # every step doubles how far the links reach
         more = reached.copy()
@@ -118,10 +142,14 @@ def _chain(table: pa.Table) -> pa.Table:
         reached, link = more, link[link]
     reached = reached[:count]
     final = np.flatnonzero(reached)
-    if not len(final) or (last_link[final] == count).sum() != 1 or following[final[-1]] != size:
+    if not len(final) or (last_link[final] == count).sum() != 1 or following[final[-1]] != end[-1]:
         raise ValueError(f"{table.column('file')[0]}: the chain of records breaks before the end of the file")
-    owner = start[final[np.cumsum(reached) - 1]]
-    return pa.table({"file": table.column("file"), "start": start, "record": owner})
+    owner = np.cumsum(reached) - 1
+    split = np.append(False, np.bincount(owner)[owner] > 1)
+    record = pa.array(np.append(-1, start[final[owner]]), mask=~split)
+    table = table.select(["file", "part", "place"])
+    table = table.append_column("start", pa.array(np.append(-len(MAGIC), start))).append_column("record", record)
+    return table.filter(pa.array(split | (table.column("place").to_numpy() == 0)))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -129,23 +157,21 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     ``record`` is its offset, header the text of its named fields, block its content as
     binary. A file whose records do not lead from its start to its end fails the job. What
-    one task gathers of a file is three numbers per candidate, not its content.
+    one task gathers of a file is a few numbers per candidate, not its content. The pieces are
+    saved once; of these only the ones of split records are shuffled.
     """
-    pieces = _pieces(spark, path)
-    head = F.substring_index(F.col("piece").cast("string"), "\r\n\r\n", 1)
-    length = F.regexp_extract(head, r"(?im)^Content-Length:\s*(\d+)\s*$", 1).try_cast("long")
-    end = F.col("start") + len(MAGIC) + F.length("piece")
-    links = pieces.select(
-        "file",
-        "start",
-        F.coalesce(F.col("start") + len(MAGIC) + F.octet_length(head) + 4 + length + 4, F.lit(-1)).alias("following"),
-        end.alias("end"),
-    )
-    owners = links.groupBy("file").applyInArrow(_chain, "file string, start long, record long")
-    parts = pieces.join(owners, ["file", "start"]).groupBy("file", "record")
-    ordered = F.transform(F.array_sort(F.collect_list(F.struct("start", "piece"))), lambda x: F.hex(x["piece"]))
+    pieces = _saved(_pieces(spark, path), "warc-pieces")
+    links = pieces.select("file", "part", "place", "size", "reach")
+    found = links.groupBy("file").applyInArrow(_chain, "file string, part long, place long, start long, record long")
+    found = _saved(found, "warc-chains")
+    parts = found.where("place = 0").select("file", "part", F.col("start").alias("before"))
+    split = found.where("record is not null").select("file", "part", "place", "record")
+    lone = pieces.join(split, ["file", "part", "place"], "left_anti").join(parts, ["file", "part"])
+    lone = lone.withColumn("record", F.col("before") + F.col("place")).where("record >= 0")
+    ordered = F.transform(F.array_sort(F.collect_list(F.struct("part", "place", "piece"))), lambda x: F.hex(x["piece"]))
     whole = F.unhex(F.array_join(ordered, MAGIC.encode().hex()))
-    records = parts.agg(whole.alias("whole"))
+    joined = pieces.join(split, ["file", "part", "place"]).groupBy("file", "record").agg(whole.alias("whole"))
+    records = lone.select("file", "record", F.col("piece").alias("whole")).unionByName(joined)
     head = F.substring_index(F.col("whole").cast("string"), "\r\n\r\n", 1)
     size = F.length("whole") - F.octet_length(head) - 8
     return records.select(

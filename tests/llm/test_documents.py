@@ -177,6 +177,30 @@ def test_web_archives(spark):
         assert found[page] == (page, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), *kind)
 
 
+def test_archives_read_in_small_parts(spark):
+    magic = "WARC/1.1\r\n"
+    pages = [(i, "u", (f"{magic}é" * (i % 5) + "x" * (37 * i % 211)) if i % 7 else None) for i in range(60)]
+    path = scratch_dir(spark, "archives")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), path, 1 << 20)
+    sizes = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for name in sizes:
+            spark.conf.set(name, "701")
+        found = {r.page_id: (r.payload_bytes, r.payload_digest) for r in warc.page_records(spark, path).collect()}
+    finally:
+        for name, size in sizes.items():
+            spark.conf.set(name, size)
+    data = {i: (html or "").encode() for i, _, html in pages}
+    assert found == {i: (len(d), base64.b32encode(hashlib.sha1(d).digest()).decode()) for i, d in data.items()}
+
+
+def test_a_broken_chain_of_records_fails(spark):
+    path = scratch_dir(spark, "archives")
+    spark.createDataFrame([("WARC/1.1\r\nContent-Length: 3\r\n\r\nabcdef\r\n\r",)], "value string").write.text(path)
+    with pytest.raises(Exception, match="chain of records breaks"):
+        warc.read_archives(spark, path).count()
+
+
 def test_a_repeated_page_is_a_revisit_only_with_an_equal_payload(spark):
     path = scratch_dir(spark, "warc-test")
     pages = [(1, None, "same"), (1, None, "other"), (2, None, "same")]
