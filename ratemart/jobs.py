@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ratemart.operators import checks
 from ratemart.operators.records import records
-from ratemart.plans import audits, comparisons, history, incremental, marts, quality, replay, reports, staging, warehouse
+from ratemart.plans import audits, chains, comparisons, history, incremental, marts, quality, replay, reports, staging, warehouse
 from ratemart.plans import mirror as mirror_plans
 from ratemart.schemas import (
     ACCEPTED_BASES,
@@ -213,6 +213,12 @@ def cross_rate_check(spark: SparkSession, tables: str) -> DataFrame:
     return comparisons.cross_rates(_stored(spark, "staged", _staged(spark, tables)))
 
 
+def usd_rate_chains(spark: SparkSession, tables: str) -> DataFrame:
+    """Every currency's dollar rate each day, through other currencies where necessary."""
+    configure(spark)
+    return chains.dollar_chains(_stored(spark, "staged", _staged(spark, tables)))
+
+
 def currency_correlation(spark: SparkSession, tables: str) -> DataFrame:
     """How closely each pair's daily changes follow the reference currencies."""
     return comparisons.correlations(_stored(spark, "metrics", fx_metrics_star(spark, tables)))

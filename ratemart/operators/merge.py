@@ -1,4 +1,4 @@
-"""Keyed writes to stored tables: upsert and insert-if-absent.
+"""Keyed writes to stored tables: upsert, replacement and insert-if-absent.
 
 Parquet has no MERGE, so an upsert is expressed with joins and a partition-scoped rewrite:
 
@@ -18,7 +18,7 @@ read again to be counted.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +85,11 @@ def merge_rows(
     ).select(*source.columns, "_op")
 
 
+def _partitions(rows: DataFrame, partition: str) -> list[str]:
+    """The names of the partitions that ``rows`` belong to."""
+    return [_NO_VALUE if r[0] is None else str(r[0]) for r in rows.select(F.expr(partition)).distinct().collect()]
+
+
 def upsert(
     spark: SparkSession,
     path: str,
@@ -107,7 +112,7 @@ def upsert(
         incoming = scratch_dir(spark, "incoming")
         source.write.parquet(incoming)
         source = spark.read.schema(source.schema).parquet(incoming)
-        touched = [_NO_VALUE if r[0] is None else str(r[0]) for r in source.select(F.expr(partition)).distinct().collect()]
+        touched = _partitions(source, partition)
         rows = merge_rows(commits.read(spark, path, old, parts=touched, schema=source.schema), source, keys, newer)
     else:
         rows = source.withColumn("_op", F.lit("insert"))
@@ -117,6 +122,32 @@ def upsert(
     return MergeCounts(inserted, updated, old.rows - updated)
 
 
+def replace_rows(
+    spark: SparkSession,
+    path: str,
+    old_keys: DataFrame,
+    rows: DataFrame | None,
+    keys: Sequence[str],
+    partition: str,
+    notes: dict[str, object] | None = None,
+) -> None:
+    """Take the rows with one of ``old_keys`` out of the table at ``path`` and put ``rows`` in, if
+    given, in one commit. Only the partitions of the old keys are rewritten, so new rows must
+    belong to these. ``notes`` are stored as by ``upsert``."""
+    old = commits.latest(spark, path)
+    touched = _partitions(old_keys, partition)
+    before = commits.read(spark, path, old, parts=touched)
+    after = before.join(old_keys.select(*keys), list(keys), "left_anti")
+    if rows is not None:
+        after = after.unionByName(rows)
+    after = after.withColumn(_PARTITION, F.expr(partition)).hint("rebalance", _PARTITION)
+    parts = commits.write_data(spark, path, after, _PARTITION) if touched else {}
+    # Counting whole files reads their footers only.
+    count = old.rows - before.count() + commits.read(spark, path, replace(old, parts=parts)).count()
+    parts |= {name: folder for name, folder in old.parts.items() if name not in touched}
+    commits.publish(spark, path, Commit(old.version + 1, count, old.schema, parts, old.notes | (notes or {})))
+
+
 def insert_if_absent(
     spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str]
 ) -> int:

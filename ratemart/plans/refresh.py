@@ -158,4 +158,5 @@ def stage_incremental(
     top = new.agg(F.max("id")).first()[0]
     if top is None:
         return MergeCounts(0, 0, 0)
+    new = warehouse.trusted(spark, root, new)
     return warehouse.upsert_staging(spark, root, staging.staging_star(new, run_ts=run_ts), {LAST_ID: top})

@@ -51,7 +51,7 @@ def replay(
     path, last = warehouse.location(root, TABLE), completed(spark, root)
     if last:
         landed = landed.where(F.col("fetched_at") >= F.lit(last + dt.timedelta(days=1)).cast("timestamp"))
-    records = staging.typed_star_records(landed).withColumn(DAY, F.to_date("fetched_at"))
+    records = staging.typed_star_records(warehouse.trusted(spark, root, landed)).withColumn(DAY, F.to_date("fetched_at"))
     rows = latest_per_key(records, (DAY, *KEY), staging.LATEST_ORDER)
     rows = rows.select(*KEY, "rate", staging.run_timestamp(run_ts).alias("loaded_at"), DAY)
     staged = commits.write_data(spark, path, rows)[""]

@@ -35,6 +35,7 @@ EMPTY = {STAGING: STAGING_STAR_SCHEMA, FACT: FACT_SCHEMA}  # keyed tables that a
 MONTH = "year(source_date) * 100 + month(source_date)"
 FACT_MONTH = "date_key div 100"
 
+WITHDRAWN = "withdrawn"  # note of staging: the providers whose batches no longer count
 LOADED = "loaded"  # note of the fact: the data folders of staging it has, by month
 
 
@@ -47,6 +48,18 @@ def current(spark: SparkSession, root: str, table: str) -> Commit | None:
     return commits.latest(spark, location(root, table))
 
 
+def withdrawn_sources(spark: SparkSession, root: str) -> list[str]:
+    """The providers that were withdrawn from this warehouse."""
+    staged = current(spark, root, STAGING)
+    return staged.note(WITHDRAWN, []) if staged else []
+
+
+def trusted(spark: SparkSession, root: str, batches: DataFrame) -> DataFrame:
+    """``batches`` without those of withdrawn providers."""
+    withdrawn = withdrawn_sources(spark, root)
+    return batches.where(F.col("source").isNull() | ~F.col("source").isin(withdrawn)) if withdrawn else batches
+
+
 def read_stored(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A stored table; it may be empty."""
     path = location(root, table)
