@@ -20,6 +20,7 @@ from ratemart.operators.merge import MergeCounts, upsert
 from ratemart.operators.metrics import rolling_metrics
 from ratemart.plans import staging, warehouse
 from ratemart.schemas import KEY, LONG_FRAME, METRIC_COLUMNS, METRICS_COLUMNS, PAIR
+from ratemart.session import scratch_dir
 
 SERIES = "mart/series_span"  # first and last day of each pair's series
 LAST_ID = "last_id"  # note of the staging table: the highest batch id it was loaded from
@@ -115,7 +116,10 @@ def refresh_metrics(
     Only the months around the touched days are read, of staging and of the metrics. Of the rows
     that a touched day reaches, those that are new or changed are upserted.
     """
-    touched = touched_keys.select(*KEY)
+    # Written once: every step below reads this copy, however costly the keys were to find.
+    path = scratch_dir(spark, "touched")
+    touched_keys.select(*KEY).write.parquet(path)
+    touched = spark.read.parquet(path)
     spans = _widen_spans(spark, root, touched)
     staged, stored = (warehouse.current(spark, root, t) for t in (warehouse.STAGING, warehouse.METRICS))
     months = {str(r[0]) for r in touched.select(F.expr(warehouse.MONTH)).distinct().collect()}

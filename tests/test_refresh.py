@@ -5,6 +5,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratemart.plans import marts, refresh, warehouse
 from ratemart.schemas import KEY, METRICS_COLUMNS
@@ -77,3 +78,18 @@ def test_runs_of_months():
     months = [f"2024{m:02}" for m in range(1, 13)]
     assert refresh.month_runs(months, {"202403", "202411"}, 1) == [["202402", "202403", "202404"], ["202410", "202411", "202412"]]
     assert refresh.month_runs(months, {"202401"}, 20) == [months] and refresh.month_runs([], {"202401"}, 1) == []
+
+
+def test_touched_keys_are_computed_once(spark, rates):
+    root, first, computed = scratch_dir(spark, "refresh"), frame(spark, rates), spark.sparkContext.accumulator(0)
+    warehouse.upsert_staging(spark, root, first)
+    warehouse.upsert_metrics(spark, root, marts.metrics_from_staging(first))
+
+    def counted(code):
+        computed.add(1)
+        return code
+
+    staged = frame(spark, {(DAYS[500], "USD", "AAA"): 9.5})
+    warehouse.upsert_staging(spark, root, staged)
+    refresh.refresh_metrics(spark, root, staged.withColumn("target_currency", F.udf(counted)("target_currency")))
+    assert computed.value == 1
