@@ -45,14 +45,25 @@ def _following(staged: DataFrame, gone: DataFrame) -> DataFrame:
 
 
 def withdraw(
-    spark: SparkSession, root: str, source: str, currency_codes: DataFrame, *, run_ts: dt.datetime | None = None
+    spark: SparkSession,
+    root: str,
+    source: str,
+    currency_codes: DataFrame,
+    *,
+    records: DataFrame | None = None,
+    run_ts: dt.datetime | None = None,
 ) -> DataFrame:
-    """Take the rates of ``source`` out of staging, fact and stored metrics; the changed rates."""
+    """Take the rates of ``source`` out of staging, fact and stored metrics; the changed rates.
+
+    ``records`` are the typed records of the whole landing log, if they are stored already;
+    without them the log is parsed.
+    """
     withdrawn = warehouse.withdrawn_sources(spark, root)
-    log = warehouse.read_stored(spark, root, warehouse.RAW).where(~F.col("source").isin([s for s in withdrawn if s != source]))
-    log = log.where(F.col("id") <= refresh.read_watermark(spark, root))
+    staged = (F.col("id") <= refresh.read_watermark(spark, root)) & ~F.col("source").isin([s for s in withdrawn if s != source])
+    if records is None:
+        records = staging.typed_star_records(warehouse.read_stored(spark, root, warehouse.RAW).where(staged))
     path = scratch_dir(spark, "withdrawn")
-    changed_rates(staging.typed_star_records(log), source).write.parquet(path)
+    changed_rates(records.where(staged), source).write.parquet(path)
     changes = spark.read.parquet(path)
     gone, new = changes.where("new_rate is null"), changes.where("new_rate is not null")
 
