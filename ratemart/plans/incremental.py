@@ -26,7 +26,9 @@ from ratemart.schemas import DEFAULT_START_DATE, MIRROR_SCHEMA
 NDJSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 NDJSON_READ_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Fixed schema of an NDJSON load; never inferred from the data.
-NDJSON_SCHEMA = "id BIGINT, fetched_at TIMESTAMP, source STRING, payload VARIANT"
+NDJSON_SCHEMA = "id BIGINT, fetched_at TIMESTAMP, source STRING, payload {payload}"
+# Lines in which a payload may be a JSON string or null.
+SCALAR_PAYLOAD = r'"payload"\s*:\s*["n]'
 
 
 def date_watermark(staged: DataFrame, default: dt.date = DEFAULT_START_DATE) -> DataFrame:
@@ -63,6 +65,12 @@ def delta(landed: DataFrame, watermark: int) -> DataFrame:
     return landed.where(F.col("id") > F.lit(watermark))
 
 
+def spread(batches: DataFrame) -> DataFrame:
+    """The batches dealt evenly over the tasks, in ranges of their id. New batches lie together in
+    few files of a log, so without this a few tasks would parse them all."""
+    return batches.repartitionByRange("id")
+
+
 def ndjson_lines(batches: DataFrame) -> DataFrame:
     """One JSON object per batch: id, fetched_at as ISO text to the microsecond with its
     offset, source, and the payload nested as JSON (not a string)."""
@@ -82,19 +90,25 @@ def export_ndjson(batches: DataFrame, path: str) -> bool:
     input writes nothing and returns False."""
     if batches.isEmpty():
         return False
-    ndjson_lines(batches).write.mode("overwrite").option("compression", "none").text(path)
+    ndjson_lines(spread(batches)).write.mode("overwrite").option("compression", "none").text(path)
     return True
 
 
 def read_ndjson(spark: SparkSession, path: str) -> DataFrame:
-    """Parse an NDJSON export under the fixed schema; one bad line fails the read."""
-    return (
-        spark.read.schema(NDJSON_SCHEMA)
+    """Parse an NDJSON export under the fixed schema; one bad line fails the read.
+
+    A nested array or object read as STRING is its text in the line, which is much cheaper than
+    writing a parsed value as text again. A JSON string would lose its quotes that way and a null
+    its value, so an export that may hold one is read as VARIANT.
+    """
+    nested = spark.read.text(path).where(F.col("value").rlike(SCALAR_PAYLOAD)).isEmpty()
+    rows = (
+        spark.read.schema(NDJSON_SCHEMA.format(payload="STRING" if nested else "VARIANT"))
         .option("mode", "FAILFAST")
         .option("timestampFormat", NDJSON_READ_TIMESTAMP)
         .json(path)
-        .select("id", "fetched_at", "source", F.to_json("payload").alias("payload"))
     )
+    return rows if nested else rows.withColumn("payload", F.to_json("payload"))
 
 
 def atomic_append(spark: SparkSession, rows: DataFrame, table_path: str, name: str | None = None) -> str:

@@ -38,14 +38,12 @@ def land(spark: SparkSession, responses: DataFrame, log_path: str, order: Sequen
     start = incremental.id_watermark(spark, log_path)
     size = responses.agg(F.sum(F.octet_length("payload").cast("bigint"))).first()[0] or 0
     parts = 1 + size // PARTITION_BYTES
-    ordered = (
-        non_empty(responses)
-        .repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
-        .checkpoint()
-    )
-    pid = F.spark_partition_id()
-    sizes = dict(ordered.groupBy(pid.alias("p")).count().collect())
+    # The partition is noted before empty responses are left out. So Spark parses the payloads
+    # after the shuffle, once, and not also when it samples the order.
+    ordered = responses.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    ordered = non_empty(ordered.withColumn("_part", F.spark_partition_id())).checkpoint()
+    pid = F.col("_part")
+    sizes = dict(ordered.groupBy(pid).count().collect())
     offsets = list(accumulate([sizes.get(p, 0) for p in range(ordered.rdd.getNumPartitions())], initial=0))
     offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), pid + 1)
     place = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ratemart.operators import commits
 from ratemart.operators.merge import MergeCounts, upsert
 from ratemart.operators.metrics import rolling_metrics
-from ratemart.plans import staging, warehouse
+from ratemart.plans import incremental, staging, warehouse
 from ratemart.schemas import KEY, LONG_FRAME, METRIC_COLUMNS, METRICS_COLUMNS, PAIR
 from ratemart.session import scratch_dir
 
@@ -162,5 +162,5 @@ def stage_incremental(
     top = new.agg(F.max("id")).first()[0]
     if top is None:
         return MergeCounts(0, 0, 0)
-    new = warehouse.trusted(spark, root, new)
+    new = incremental.spread(warehouse.trusted(spark, root, new))
     return warehouse.upsert_staging(spark, root, staging.staging_star(new, run_ts=run_ts), {LAST_ID: top})
